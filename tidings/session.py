@@ -51,3 +51,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"tidings-{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs with pandas UDFs call this.  When the package is already installed
+    on the workers the added archive is harmless; otherwise it is what lets
+    the workers unpickle the functions.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = scratch_path(spark, "pyfiles")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "tidings"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="tidings")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
