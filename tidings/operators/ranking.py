@@ -5,7 +5,8 @@ task; with a hot key (one language, one topic) that task holds a third of
 the data.  :func:`row_positions` instead range-partitions on
 ``(key, order)`` so a hot key spreads over many tasks, numbers rows inside
 each task, and adds the counts of the earlier tasks -- a small table of one
-row per (task, key).  :func:`top_k` uses the window form because Spark plans
+row per (task, key).  The numbered rows are checkpointed to the shared
+checkpoint folder, which also cuts their lineage.  :func:`top_k` uses the window form because Spark plans
 ``row_number() <= k`` as a partial per-task limit before the shuffle.
 """
 
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidings.session import ensure_checkpoint_dir
+
 
 def row_positions(df: DataFrame, keys: list[str], order: list[Column],
                   name: str = "rank", partitions: int | None = None) -> DataFrame:
@@ -29,7 +32,10 @@ def row_positions(df: DataFrame, keys: list[str], order: list[Column],
               .withColumn("_pid", F.spark_partition_id()))
     # Position inside the task: rows of one key are contiguous and sorted.
     local_w = Window.partitionBy("_pid", *keys).orderBy(*order)
-    local = ranged.withColumn("_local", F.row_number().over(local_w))
+    # Range bounds come from a sample whose rows depend on shuffle fetch order,
+    # so the numbered rows are materialized once and both uses below read them.
+    ensure_checkpoint_dir(spark)
+    local = ranged.withColumn("_local", F.row_number().over(local_w)).checkpoint(eager=True)
     counts = local.groupBy("_pid", *keys).agg(F.count("*").alias("_n"))
     before = (counts.withColumn(
         "_before",

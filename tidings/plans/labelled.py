@@ -141,3 +141,165 @@ def per_class_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = indexed_posts(spark, data_dir)
     scored = with_scores(posts, "text", bundle)
     return M.per_class_confusion(scored, tax, "label_index", "topics")
+
+
+# --- Reference SQL (DuckDB) stating what the jobs above return ------------
+
+_PARSE = r"""
+SELECT file, line_id, line_no, parts[1] AS label,
+       array_to_string(parts[2:], ' ') AS text
+FROM (SELECT *, string_split(line, CASE WHEN file = 'news_labelled' THEN '  '
+                                        ELSE '    ' END) AS parts
+      FROM corpus_lines WHERE file IN ('news_labelled', 'posts_by_index', 'posts_by_name',
+                                       'posts_predicted'))
+"""
+
+READ_LABELLED_TEXT_SQL = f"SELECT file, line_no, label, text FROM ({_PARSE})"
+
+ALIGN_REVIEW_LINES_SQL = r"""
+WITH t AS (SELECT file, line_no, line FROM corpus_lines)
+SELECT s.split, x.line_no, x.line AS text, CAST(trim(y.line) AS DOUBLE) AS label
+FROM (VALUES ('train', 'reviews_train_text', 'reviews_train_label'),
+             ('test', 'reviews_test_text', 'reviews_test_label')) s(split, tf, lf)
+JOIN t x ON x.file = s.tf JOIN t y ON y.file = s.lf AND y.line_no = x.line_no
+WHERE trim(y.line) IN ('0', '1')
+"""
+
+ENCODE_TOPIC_LABELS_SQL = f"""
+SELECT p.file, p.line_no,
+       CAST(coalesce(t.idx, CASE WHEN p.label = 'Others' THEN -1 END,
+                     CASE WHEN regexp_full_match(p.label, '-?[0-9]+')
+                          THEN TRY_CAST(p.label AS INTEGER) END) AS INTEGER) AS label_index
+FROM ({_PARSE}) p LEFT JOIN taxonomy t ON t.category = p.label
+WHERE p.file <> 'posts_predicted'
+  AND coalesce(t.idx, CASE WHEN p.label = 'Others' THEN -1 END,
+               CASE WHEN regexp_full_match(p.label, '-?[0-9]+')
+                    THEN TRY_CAST(p.label AS INTEGER) END) IS NOT NULL
+"""
+
+SPLIT_DATASET_SQL = r"""
+SELECT line_id,
+       CASE WHEN ('0x' || substr(md5('1:' || line_id), 1, 8))::BIGINT % 100 < 80
+            THEN 'train' ELSE 'test' END AS split,
+       CASE WHEN ('0x' || substr(md5('1:' || line_id), 1, 8))::BIGINT % 100 < 80
+            THEN CAST(('0x' || substr(md5('1:chunk:' || line_id), 1, 8))::BIGINT % 4 AS INTEGER)
+       END AS chunk
+FROM corpus_lines WHERE file = 'news_labelled'
+"""
+
+BALANCE_CLASSES_SQL = f"""
+WITH k AS (SELECT p.* FROM ({_PARSE}) p JOIN taxonomy t ON t.category = p.label
+           WHERE p.file = 'news_labelled'),
+r AS (SELECT label AS category, count(*) AS pos, (SELECT count(*) FROM k) AS n
+      FROM k GROUP BY label)
+SELECT r.category, k.line_id, CASE WHEN k.label = r.category THEN 1 ELSE -1 END AS y
+FROM r CROSS JOIN k
+WHERE k.label = r.category
+   OR ('0x' || substr(md5('1:' || r.category || ':' || k.line_id), 1, 8))::BIGINT / 4294967296.0
+      < coalesce(least(1.0, pos / nullif(n - pos, 0)), 1.0)
+"""
+
+_INDEXED = f"""
+SELECT *, CAST(label AS INTEGER) AS label_index FROM ({_PARSE})
+WHERE file = 'posts_by_index' AND regexp_full_match(label, '-?[0-9]+')
+  AND TRY_CAST(label AS INTEGER) BETWEEN -1 AND 18
+"""
+
+ONE_VS_REST_LABELS_SQL = f"""
+SELECT p.line_no, t.category, CASE WHEN p.label_index = t.idx THEN 1 ELSE -1 END AS y
+FROM ({_INDEXED}) p CROSS JOIN taxonomy t
+"""
+
+_CORRECT = f"""
+SELECT p.line_no, p.label AS predicted, i.label_index AS true_index,
+       CASE WHEN i.label_index = -1 THEN 'Others' ELSE t.category END AS true_name, i.text
+FROM ({_PARSE}) p JOIN ({_INDEXED}) i ON i.line_no = p.line_no
+LEFT JOIN taxonomy t ON t.idx = i.label_index
+WHERE p.file = 'posts_predicted'
+"""
+
+CORRECT_POST_LABELS_SQL = _CORRECT
+
+MULTICLASS_ACCURACY_SQL = f"""
+SELECT count(*) AS lines, count(*) FILTER (WHERE p.label = n.label) AS matches,
+       CASE WHEN count(*) > 0
+            THEN (count(*) FILTER (WHERE p.label = n.label)) / count(*) END AS accuracy
+FROM ({_PARSE}) p JOIN ({_PARSE}) n ON n.line_no = p.line_no
+WHERE p.file = 'posts_predicted' AND n.file = 'posts_by_name'
+"""
+
+PREDICTIONS_SIDE_BY_SIDE_SQL = f"""
+WITH n AS (SELECT line_no, label, text FROM ({_PARSE}) WHERE file = 'posts_by_name'),
+p AS (SELECT line_no, label FROM ({_PARSE}) WHERE file = 'posts_predicted')
+SELECT coalesce(n.line_no, p.line_no) AS line_no, n.label AS truth, p.label AS predicted,
+       n.text
+FROM n FULL OUTER JOIN p ON n.line_no = p.line_no
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+SELECT true_name AS truth, predicted AS prediction, count(*) AS n
+FROM ({_CORRECT}) GROUP BY 1, 2
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH c AS ({_CORRECT}),
+l AS (SELECT true_name AS label FROM c UNION SELECT predicted FROM c),
+k AS (SELECT l.label,
+             (SELECT count(*) FROM c WHERE true_name = l.label AND predicted = l.label) AS tp,
+             (SELECT count(*) FROM c WHERE predicted = l.label AND true_name <> l.label) AS fp,
+             (SELECT count(*) FROM c WHERE true_name = l.label AND predicted <> l.label) AS fn
+      FROM l WHERE l.label IS NOT NULL),
+r AS (SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+              CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall FROM k)
+SELECT label, tp, fp, fn, precision, recall,
+       CASE WHEN precision IS NULL OR recall IS NULL THEN NULL
+            WHEN precision = 0 OR recall = 0 THEN 0.0
+            ELSE 1 / (0.5 / precision + 0.5 / recall) END AS f
+FROM r
+"""
+
+_MODEL_SCORES = r"""
+m AS (SELECT model_key, arg_max(w, version) AS w, arg_max(b, version) AS b
+      FROM models GROUP BY model_key),
+tok AS (SELECT line_no, unnest(regexp_split_to_array(lower(text), '\s+')) AS t FROM x),
+bk AS (SELECT line_no, CAST(('0x' || substr(md5(t), 1, 8))::BIGINT % 2000 AS INTEGER) AS k
+       FROM tok WHERE t <> ''),
+s AS (SELECT x.line_no, m.model_key, m.b + coalesce(sum(m.w[bk.k + 1]), 0) AS score
+      FROM x CROSS JOIN m LEFT JOIN bk ON bk.line_no = x.line_no
+      GROUP BY x.line_no, m.model_key, m.b)
+"""
+
+BINARY_CONFUSION_SQL = f"""
+WITH x AS (SELECT a.line_no, a.line AS text, CAST(trim(c.line) AS DOUBLE) AS label
+           FROM corpus_lines a JOIN corpus_lines c
+             ON a.file = 'reviews_test_text' AND c.file = 'reviews_test_label'
+            AND a.line_no = c.line_no WHERE trim(c.line) IN ('0', '1')),
+{_MODEL_SCORES},
+p AS (SELECT x.label, CASE WHEN s.score > 0 THEN 1.0 ELSE 0.0 END AS pred
+      FROM x JOIN s ON s.line_no = x.line_no AND s.model_key = 'preference')
+SELECT count(*) FILTER (WHERE label = 1 AND pred = 1) AS tp,
+       count(*) FILTER (WHERE label = 0 AND pred = 0) AS tn,
+       count(*) FILTER (WHERE label = 0 AND pred = 1) AS fp,
+       count(*) FILTER (WHERE label = 1 AND pred = 0) AS fn,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE label <> pred)) / count(*) END
+         AS error_rate
+FROM p
+"""
+
+PER_CLASS_CONFUSION_SQL = f"""
+WITH x AS ({_INDEXED}),
+{_MODEL_SCORES},
+hit AS (SELECT s.line_no, t.category FROM s JOIN taxonomy t ON t.category = s.model_key
+        WHERE s.score > 0),
+g AS (SELECT x.line_no, x.label_index, t.idx, t.category,
+             EXISTS (SELECT 1 FROM hit h WHERE h.line_no = x.line_no
+                     AND h.category = t.category) AS pred
+      FROM x CROSS JOIN taxonomy t)
+SELECT category,
+       count(*) FILTER (WHERE label_index = idx AND pred) AS tp,
+       count(*) FILTER (WHERE label_index <> idx AND NOT pred) AS tn,
+       count(*) FILTER (WHERE label_index <> idx AND pred) AS fp,
+       count(*) FILTER (WHERE label_index = idx AND NOT pred) AS fn,
+       (count(*) FILTER (WHERE (label_index = idx) <> pred)) / count(*) AS error_rate
+FROM g GROUP BY category
+"""

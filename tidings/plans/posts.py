@@ -211,3 +211,112 @@ def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by(F.struct("guess", "distance"), F.struct("distance", "guess")).alias("b"))
     return best.select(F.col("id").alias("post_id"), "lang", F.col("b.guess").alias("guessed"),
                        F.col("b.distance").alias("distance"))
+
+
+# --- Reference SQL (DuckDB) stating what the jobs above return ------------
+
+HASHED_TERM_FEATURES_SQL = r"""
+WITH p AS (SELECT DISTINCT id, text FROM raw_posts WHERE lang = 'en' AND text IS NOT NULL),
+tok AS (SELECT id, unnest(regexp_split_to_array(lower(text), '\s+')) AS t FROM p)
+SELECT id AS post_id, CAST(('0x' || substr(md5(t), 1, 8))::BIGINT % 2000 AS INTEGER) AS bucket,
+       CAST(count(*) AS BIGINT) AS count
+FROM tok WHERE t <> '' GROUP BY 1, 2
+"""
+
+PREDICT_TOPICS_SQL = r"""
+WITH p AS (SELECT DISTINCT id, text FROM raw_posts WHERE lang = 'en' AND text IS NOT NULL),
+tok AS (SELECT id, unnest(regexp_split_to_array(lower(text), '\s+')) AS t FROM p),
+bk AS (SELECT id, CAST(('0x' || substr(md5(t), 1, 8))::BIGINT % 2000 AS INTEGER) AS k
+       FROM tok WHERE t <> ''),
+m AS (SELECT model_key, arg_max(w, version) AS w, arg_max(b, version) AS b
+      FROM models GROUP BY model_key),
+s AS (SELECT p.id, m.model_key, m.b + coalesce(sum(m.w[bk.k + 1]), 0) AS score
+      FROM p CROSS JOIN m LEFT JOIN bk ON bk.id = p.id
+      GROUP BY p.id, m.model_key, m.b)
+SELECT p.id AS post_id,
+       coalesce((SELECT list(t.category ORDER BY t.idx) FROM s JOIN taxonomy t
+                 ON t.category = s.model_key WHERE s.id = p.id AND s.score > 0), ['Others'])
+         AS topics,
+       CASE WHEN (SELECT score FROM s WHERE s.id = p.id AND s.model_key = 'preference') > 0
+            THEN 'like' ELSE 'dislike' END AS preference
+FROM p
+"""
+
+LOAD_LATEST_MODEL_SQL = r"""
+SELECT model_key, max(version) AS version, arg_max(w, version) AS w, arg_max(b, version) AS b,
+       list_transform(arg_max(w, version), lambda x: 0.0) AS u_avg,
+       0.0 AS beta_avg, 1.0 AS count_avg
+FROM models GROUP BY model_key
+"""
+
+FILTER_BBOX_SQL = r"""
+WITH p AS (SELECT DISTINCT id, place.full_name AS place,
+                  place.bounding_box.coordinates[1] AS ring FROM raw_posts),
+c AS (SELECT id, place, (ring[1][2] + ring[3][2]) / 2 AS lat, (ring[1][1] + ring[3][1]) / 2 AS lon
+      FROM p WHERE len(ring) >= 3)
+SELECT id AS post_id, lat, lon, place FROM c
+WHERE lon BETWEEN -30 AND 60 AND lat BETWEEN 0 AND 70
+"""
+
+FLATTEN_POSTS_SQL = r"""
+WITH p AS (SELECT DISTINCT id, entities, "user" AS u, place FROM raw_posts),
+e AS (SELECT id, u, place, unnest(generate_series(0, len(entities.hashtags) - 1)) AS i,
+             entities.hashtags AS tags FROM p WHERE len(entities.hashtags) > 0)
+SELECT id AS post_id, CAST(i AS INTEGER) AS position, tags[i + 1].text AS hashtag,
+       u.screen_name AS user_screen_name, place.full_name AS place_name
+FROM e
+"""
+
+TERM_FREQUENCIES_SQL = r"""
+WITH p AS (SELECT DISTINCT id, lang, text FROM raw_posts
+           WHERE text IS NOT NULL AND lang IS NOT NULL),
+tok AS (SELECT lang, unnest(regexp_split_to_array(lower(text), '\s+')) AS token FROM p),
+c AS (SELECT lang, token, count(*) AS n FROM tok WHERE token <> '' GROUP BY 1, 2)
+SELECT lang, token, CAST(n AS BIGINT) AS count, n / sum(n) OVER (PARTITION BY lang) AS share,
+       CAST(row_number() OVER (PARTITION BY lang ORDER BY n DESC, token) AS INTEGER) AS rank
+FROM c
+"""
+
+VOCABULARY_PROFILE_SQL = r"""
+WITH p AS (SELECT DISTINCT id, lang, text FROM raw_posts
+           WHERE text IS NOT NULL AND lang IS NOT NULL),
+tok AS (SELECT lang, unnest(regexp_split_to_array(lower(text), '\s+')) AS token FROM p),
+c AS (SELECT lang, token, count(*) AS n FROM tok WHERE token <> '' GROUP BY 1, 2),
+s AS (SELECT lang, n, n / sum(n) OVER (PARTITION BY lang) AS share FROM c)
+SELECT lang, CAST(sum(n) AS BIGINT) AS tokens, count(*) AS types,
+       count(*) FILTER (WHERE n = 1) AS hapaxes, -sum(share * log2(share)) AS entropy
+FROM s GROUP BY lang
+"""
+
+PREPARE_LEXICON_SQL = r"""
+WITH t AS (SELECT word, tag, avg(polarity) AS p, avg(subjectivity) AS s,
+                  avg(coalesce(intensity, 1.0)) AS i FROM lexicon GROUP BY 1, 2),
+w AS (SELECT word, avg(p) AS p, avg(s) AS s, avg(i) AS i, bool_or(tag = 'RB') AS m
+      FROM t GROUP BY word),
+a AS (SELECT regexp_replace(regexp_replace(word, 'y$', 'i'), 'le$', '') || 'ly' AS word,
+             arg_min(p, word) AS p, arg_min(s, word) AS s, arg_min(i, word) AS i
+      FROM t WHERE tag = 'JJ' GROUP BY 1)
+SELECT word, p AS polarity, s AS subjectivity, i AS intensity, m AS is_modifier
+FROM w WHERE word NOT IN (SELECT word FROM a)
+UNION ALL
+SELECT word, p, s, i, true FROM a
+"""
+
+CLEAN_POSTS_SQL = r"""
+WITH p AS (SELECT DISTINCT id, text, retweeted_status,
+                  make_timestamp(CAST(trim(timestamp_ms) AS BIGINT) * 1000) AS ts
+           FROM raw_posts
+           WHERE text IS NOT NULL AND regexp_full_match(timestamp_ms, '\s*-?[0-9]+\s*')),
+k AS (SELECT * FROM p
+      WHERE ts >= TIMESTAMP '2026-03-08 00:00:00' AND ts < TIMESTAMP '2026-03-22 00:00:00'
+        AND retweeted_status IS NULL AND NOT contains(text, ':P')
+        AND NOT ((contains(text, ':)') OR contains(text, ':-)') OR contains(text, ':D')
+                  OR contains(text, ';)') OR contains(text, '<3'))
+             AND (contains(text, ':(') OR contains(text, ':-(') OR contains(text, ':/')
+                  OR contains(text, ':''('))) ),
+c AS (SELECT id, ts, trim(regexp_replace(
+          regexp_replace(text, ':-\)|:-\(|:''\(|:\)|:D|;\)|<3|:\(|:/|:P', '', 'g'),
+          '\s+', ' ', 'g')) AS text FROM k)
+SELECT arg_min(id, (ts, id)) AS post_id, min(ts) AS ts, text
+FROM c WHERE text <> '' GROUP BY text
+"""
