@@ -301,3 +301,99 @@ def correct_spelling(spark: SparkSession, data_dir: str, max_edits: int = 2) ->
     return (known.select("word", F.col("word").alias("correction"),
                          F.lit(1.0).alias("confidence"))
             .unionByName(fixed).unionByName(unresolved))
+
+
+# --- Reference SQL (DuckDB) stating what the jobs above return ------------
+
+_DOCS = r"""
+SELECT archive_id, year, month, unnest(response.docs, max_depth := 1) AS d FROM news_archive
+"""
+
+CORPUS_SUMMARY_SQL = f"""
+SELECT year, month, count(*) AS articles,
+       count(*) FILTER (WHERE d.abstract IS NOT NULL AND d.abstract <> '') AS with_abstract,
+       count(*) FILTER (WHERE d.snippet IS NOT NULL AND d.snippet <> '') AS with_snippet,
+       count(DISTINCT d.section_name) AS sections, count(DISTINCT d._id) AS distinct_ids
+FROM ({_DOCS}) GROUP BY year, month
+"""
+
+_CORPUS = f"""
+WITH a AS ({_DOCS}),
+l AS (SELECT d._id AS id, arg_max(d, (year, month, archive_id)) AS d FROM a GROUP BY d._id),
+p AS (SELECT id AS article_id,
+             CASE WHEN d.section_name IN ('Arts', 'U.S.', 'Business Day')
+                   AND coalesce(d.subsection_name, '') <> ''
+                  THEN d.subsection_name ELSE d.section_name END AS category,
+             coalesce(nullif(d.abstract, ''), nullif(d.snippet, '')) AS text,
+             d.web_url AS url, d.headline.main AS headline FROM l)
+SELECT * FROM p WHERE text IS NOT NULL AND category IN (SELECT category FROM taxonomy)
+"""
+
+BUILD_NEWS_CORPUS_SQL = _CORPUS
+
+NEWS_CATEGORY_COUNTS_SQL = f"""
+SELECT category, count(*) AS n,
+       CAST(row_number() OVER (ORDER BY count(*), category) AS INTEGER) AS rank
+FROM ({_CORPUS}) GROUP BY category
+"""
+
+SAMPLE_NEWS_PAGE_SQL = f"""
+SELECT category, CAST(rank AS INTEGER) AS rank, article_id, text, url, headline FROM (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY
+            ('0x' || substr(md5('0:' || article_id), 1, 8))::BIGINT, article_id) AS rank
+  FROM ({_CORPUS})) WHERE rank <= 10
+"""
+
+_TOKENS = f"""
+SELECT article_id,
+       regexp_extract_all(text, '([\\p{{L}}\\p{{Nd}}_]+|[^\\p{{L}}\\p{{Nd}}_\\s]+)') AS toks
+FROM ({_CORPUS})
+"""
+
+TOKEN_TABLE_SQL = f"""
+SELECT article_id, CAST(i - 1 AS INTEGER) AS pos, toks[i] AS token
+FROM (SELECT article_id, toks, unnest(generate_series(1, len(toks))) AS i
+      FROM ({_TOKENS}) WHERE len(toks) > 0)
+"""
+
+_LOWER = f"SELECT article_id, list_transform(toks, lambda t: lower(t)) AS toks FROM ({_TOKENS})"
+
+NGRAM_COUNTS_SQL = f"""
+WITH t AS ({_LOWER}),
+g AS (SELECT n, array_to_string(toks[i:i + n - 1], ' ') AS gram
+      FROM t, (VALUES (1), (2), (3)) v(n),
+           LATERAL (SELECT unnest(generate_series(1, len(toks) - n + 1)) AS i)
+      WHERE len(toks) >= n)
+SELECT CAST(n AS INTEGER) AS n, gram, count(*) AS count FROM g GROUP BY 1, 2
+"""
+
+COLLOCATIONS_SQL = f"""
+WITH t AS ({_LOWER}),
+w AS (SELECT unnest(toks) AS w FROM t),
+wc AS (SELECT w, count(*) AS n FROM w GROUP BY w),
+total AS (SELECT count(*) AS n FROM w),
+p AS (SELECT toks[i] AS w1, toks[i + 1] AS w2
+      FROM t, LATERAL (SELECT unnest(generate_series(1, len(toks) - 1)) AS i)
+      WHERE len(toks) >= 2),
+b AS (SELECT w1, w2, count(*) AS c FROM p GROUP BY 1, 2 HAVING count(*) >= 3),
+s AS (SELECT b.w1, b.w2, b.c, log2(b.c * total.n / (x.n * y.n)) AS pmi
+      FROM b JOIN wc x ON x.w = b.w1 JOIN wc y ON y.w = b.w2, total)
+SELECT CAST(row_number() OVER (ORDER BY pmi DESC, w1, w2) AS INTEGER) AS rank, w1, w2,
+       c AS count, pmi
+FROM s ORDER BY pmi DESC, w1, w2 LIMIT 20
+"""
+
+SIMILAR_WORDS_SQL = f"""
+WITH t AS ({_LOWER}),
+o AS (SELECT toks[i] AS token,
+             CASE WHEN i > 1 THEN toks[i - 1] ELSE '*START*' END AS prev,
+             CASE WHEN i < len(toks) THEN toks[i + 1] ELSE '*END*' END AS next
+      FROM t, LATERAL (SELECT unnest(generate_series(1, len(toks))) AS i) WHERE len(toks) > 0),
+c AS (SELECT DISTINCT token AS word, prev, next FROM o WHERE token IN ('good', 'bad')),
+h AS (SELECT c.word, o.token AS "similar", count(*) AS score
+      FROM o JOIN c ON o.prev = c.prev AND o.next = c.next
+      WHERE o.token <> c.word GROUP BY 1, 2)
+SELECT word, CAST(rank AS INTEGER) AS rank, "similar", score FROM (
+  SELECT *, row_number() OVER (PARTITION BY word ORDER BY score DESC, "similar") AS rank FROM h)
+WHERE rank <= 20
+"""
