@@ -20,13 +20,42 @@ def token_buckets(text: Column, width: int = DEFAULT_WIDTH) -> Column:
     return F.transform(whitespace_tokens(text), lambda t: bucket(t, width))
 
 
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Spark does not share common subexpressions inside higher-order
+    functions, so a column used inside a lambda is otherwise recomputed for
+    every element.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def run_lengths(sorted_values: Column) -> Column:
+    """``array<struct<value, count>>`` of the runs of equal values in a sorted array.
+
+    Linear in the array length: run starts are found with one pass, and
+    each run's length is the distance to the next start.
+    """
+    def runs(b):
+        n = F.size(b)
+
+        def starts_of(st):
+            return F.transform(st, lambda s, j: F.struct(
+                F.element_at(b, s).alias("value"),
+                (F.coalesce(F.try_element_at(st, j + 2), n + 1) - s).cast("int").alias("count")))
+
+        starts = F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+                          lambda i: (i == 1) | (F.element_at(b, i) != F.element_at(b, i - 1)))
+        return F.when(n > 0, _bind(starts, starts_of)).otherwise(
+            F.array().cast("array<struct<value:int,count:int>>"))
+
+    return _bind(sorted_values, runs)
+
+
 def bucket_counts(text: Column, width: int = DEFAULT_WIDTH) -> Column:
     """Sparse term counts of ``text``: ``array<struct<bucket:int, count:int>>`` sorted by bucket."""
-    b = F.array_sort(token_buckets(text, width))
-    distinct = F.array_distinct(b)
-    return F.transform(distinct, lambda k: F.struct(
-        k.alias("bucket"),
-        F.size(F.filter(b, lambda x: x == k)).alias("count")))
+    return F.transform(run_lengths(F.array_sort(token_buckets(text, width))),
+                       lambda r: F.struct(r["value"].alias("bucket"), r["count"].alias("count")))
 
 
 def hashed_tf(df: DataFrame, text_col: str, keys: list[str],
@@ -34,7 +63,7 @@ def hashed_tf(df: DataFrame, text_col: str, keys: list[str],
     """Long-form term counts: one row per key and bucket with ``count``.
 
     Counting happens inside each row (no shuffle): a row's tokens are bucketed,
-    grouped within the row and exploded.
+    sorted and run-length counted, then exploded.
     """
     return (df.select(*keys, F.explode(bucket_counts(F.col(text_col), width)).alias("f"))
             .select(*keys, F.col("f.bucket").alias("bucket"),
