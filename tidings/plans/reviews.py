@@ -415,3 +415,23 @@ SELECT o.observed, count(*) FILTER (WHERE abs(per.sa / st.na - (st.s - per.sa) /
                          >= o.observed) + 1) / 1000.0 AS p_value
 FROM per, st, o GROUP BY o.observed
 """
+
+
+def merged_feature_extractors(spark: SparkSession, data_dir: str,
+                              extractors: dict | None = None) -> DataFrame:
+    """One merged feature map per labelled review line.
+
+    By default: word presence, bigram presence, negation-scope words and
+    length features, each under its own key prefix.
+    """
+    from tidings.operators import extractors as X
+
+    if extractors is None:
+        extractors = {"unigram": X.unigram_presence(), "bigram": X.bigram_presence(),
+                      "negation": X.negated_unigrams(mark_negation),
+                      "length": X.length_features()}
+    lines = reviews(spark, data_dir).withColumn("_t", whitespace_tokens(F.col("text")))
+    # Tokens are bound once so the extractors do not re-split the text.
+    merged = F.element_at(F.transform(F.array("_t"), lambda t: X.extract_features(
+        t, extractors)), 1)
+    return lines.select("split", "line_no", "label", merged.alias("features"))
