@@ -119,3 +119,88 @@ def pretrain_topic_models(spark: SparkSession, data_dir: str, epochs: int = EPOC
 def append_models(models: DataFrame, path: str) -> None:
     """Append model rows to the model table at ``path``."""
     models.write.mode("append").parquet(path)
+
+
+MAX_CURVE_STATES = 100_000
+
+# Learning-curve variants: (name, warm start, averaged, epochs per chunk).
+CURVE_VARIANTS = [("cold_online", False, False, 10), ("warm_online", True, False, 10),
+                  ("warm_averaged_1", True, True, 1), ("warm_averaged_10", True, True, 10)]
+
+
+def _curve_scores(states: DataFrame, test: DataFrame) -> DataFrame:
+    """Score held-out posts with every ``(variant, topic, chunk)`` state.
+
+    Weights are joined in long form on the buckets the posts use, so each
+    state row is shuffled once rather than copied to every post.
+    """
+    weights = states.select("variant", "category", "chunk", "b",
+                            F.posexplode("w").alias("bucket", "wj")).where(F.col("wj") != 0)
+    feats = test.select("line_id", F.explode(F.arrays_zip("idx", "val")).alias("f")).select(
+        "line_id", F.col("f.idx").alias("bucket"), F.col("f.val").alias("val"))
+    dots = feats.join(weights, "bucket").groupBy("variant", "category", "chunk", "line_id").agg(
+        F.sum(F.col("wj") * F.col("val")).alias("dot"))
+    # Every post is scored by every state: the states are few (variants x topics x
+    # chunks), so they travel as one bounded array value.
+    keys = states.select(F.when(F.count("*") <= MAX_CURVE_STATES, F.collect_list(
+        F.struct("variant", "category", "chunk", "b")))
+        .otherwise(F.raise_error(F.lit("too many model states")))).scalar()
+    grid = test.select("line_id", F.explode(keys).alias("k")).select("line_id", "k.*")
+    return grid.join(dots, ["variant", "category", "chunk", "line_id"], "left").select(
+        "variant", "category", "chunk", "line_id",
+        (F.coalesce(F.col("dot"), F.lit(0.0)) + F.col("b") > 0).alias("fires"))
+
+
+def learning_curve_feedback(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Held-out accuracy of four topic perceptron variants before and after each of
+    four training chunks of the hand-labelled posts.
+
+    Warm variants start from topic models pretrained on the labelled news
+    lines; every variant trains one-vs-rest on the chunks in order (a chunk
+    is a segment of the trainer, so one job walks all four).  ``exact`` is
+    the share of held-out posts whose predicted topics are exactly their
+    true topic (``Others``: no topic fires); ``hit`` the share whose true
+    topic is among the predicted ones.
+    """
+    tax = read_table(spark, data_dir, "taxonomy")
+    posts = L.split_dataset(PT.example_table(_topic_posts(spark, data_dir), "text"))
+    train_posts = posts.where(F.col("split") == "train").withColumn(
+        "segment", (F.col("chunk") + 1).cast("bigint"))
+    test = posts.where(F.col("split") == "test").persist()
+    warm = pretrain_topic_models(spark, data_dir).select(
+        "model_key", "w", "b", "u_avg", "beta_avg", "count_avg")
+    cold = PT.zero_models(tax.withColumnRenamed("category", "model_key"))
+    ex = L.one_vs_rest(train_posts, tax)
+    finals = []
+    for name, is_warm, averaged, epochs in CURVE_VARIANTS:
+        start = (warm if is_warm else cold).withColumn("variant", F.lit(name))
+        tagged = _line_order(ex.withColumn("shard", F.lit(0))
+                             .withColumn("model_key", F.col("category")), epochs, seed,
+                             "line_id")
+        trained = PT.train(tagged, start.drop("variant"), epochs, averaged)
+        initial = start.select("variant", F.col("model_key").alias("category"),
+                               F.lit(0).alias("chunk"), "w", "b")
+        after = trained.select(F.lit(name).alias("variant"),
+                               F.col("model_key").alias("category"),
+                               F.col("segment").cast("int").alias("chunk"), "w", "b")
+        finals += [initial, after]
+    states = finals[0]
+    for f in finals[1:]:
+        states = states.unionByName(f)
+    states = states.checkpoint(eager=True)
+    fired = _curve_scores(states, test)
+    truth = test.select("line_id", "label_index")
+    idx = F.broadcast(tax.select(F.col("category"), F.col("idx")))
+    per_post = fired.join(idx, "category").groupBy("variant", "chunk", "line_id").agg(
+        F.collect_set(F.when(F.col("fires"), F.col("idx"))).alias("pred"))
+    judged = per_post.join(truth, "line_id").select(
+        "variant", "chunk",
+        F.when(F.col("label_index") == -1, F.size("pred") == 0)
+        .otherwise((F.size("pred") == 1) & F.array_contains("pred", F.col("label_index")))
+        .alias("exact"),
+        F.when(F.col("label_index") == -1, F.size("pred") == 0)
+        .otherwise(F.array_contains("pred", F.col("label_index"))).alias("hit"))
+    return judged.groupBy("variant", "chunk").agg(
+        F.count("*").alias("test_posts"),
+        F.avg(F.col("exact").cast("double")).alias("exact"),
+        F.avg(F.col("hit").cast("double")).alias("hit"))
