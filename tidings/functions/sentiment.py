@@ -149,9 +149,14 @@ def lexicon_scores(text: Column, lex: Column) -> Column:
         return F.when(st["lneg"], st["lp"] * F.lit(-0.5)).otherwise(st["lp"])
 
     def step(st, w):
-        x = lex[w]
-        face_p = faces[w]
-        is_neg = F.array_contains(negs, w)
+        # The lexicon and face lookups are bound once per token: Spark would
+        # otherwise repeat each map scan for every use inside the lambda.
+        looked = F.struct(lex[w].alias("x"), faces[w].alias("f"),
+                          F.array_contains(negs, w).alias("n"))
+        return F.element_at(F.transform(F.array(looked), lambda b: scan(st, w, b["x"], b["f"],
+                                                                        b["n"])), 1)
+
+    def scan(st, w, x, face_p, is_neg):
         known = x.isNotNull()
         # --- known word ---
         opened = ~st["m"]

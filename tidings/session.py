@@ -16,11 +16,16 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
-                  app_name: str = "tidings") -> SparkSession:
-    """A session configured the way the jobs expect: UTC, ANSI, AQE on."""
+                  app_name: str = "tidings", driver_memory: str = "8g") -> SparkSession:
+    """A session configured the way the jobs expect: UTC, ANSI, AQE on.
+
+    ``driver_memory`` only matters when this call starts the JVM (local runs);
+    in local mode the driver also hosts the executors' tasks.
+    """
     spark = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
