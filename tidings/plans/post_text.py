@@ -136,8 +136,8 @@ def valence_scores(text: Column, valence: Column, booster: Column, negation: Col
         s = F.when(total > 0, total + amp).when(total < 0, total - amp).otherwise(total)
         compound = F.greatest(F.lit(-1.0), F.least(
             F.lit(1.0), s / F.sqrt(s * s + COMPOUND_ALPHA)))
-        pos0 = F.aggregate(F.filter(sv, lambda x: x > 0), F.lit(0.0), lambda a, x: a + x + 1)
-        neg0 = F.aggregate(F.filter(sv, lambda x: x < 0), F.lit(0.0), lambda a, x: a + x - 1)
+        pos0 = F.aggregate(F.filter(sv, lambda x: x > 0), F.lit(0.0), lambda a, x: a + (x + 1))
+        neg0 = F.aggregate(F.filter(sv, lambda x: x < 0), F.lit(0.0), lambda a, x: a + (x - 1))
         neu = F.size(F.filter(sv, lambda x: x == 0)).cast("double")
         pos = F.when(pos0 > F.abs(neg0), pos0 + amp).otherwise(pos0)
         neg = F.when(pos0 < F.abs(neg0), neg0 - amp).otherwise(neg0)
