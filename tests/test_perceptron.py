@@ -51,3 +51,39 @@ def test_one_shard_mixing_equals_sequential(spark, sf001):
 def test_one_model_per_topic(spark, sf001, job):
     rows = job(spark, sf001).collect()
     assert len(rows) == 19 and all(len(r["w"]) == 2000 for r in rows)
+
+
+def _test_error(spark, folder, model):
+    from tidings.operators.scoring import linear_score
+
+    test = P.review_examples(spark, folder, split="test")
+    buckets = F.flatten(F.transform(F.arrays_zip("idx", "val"),
+                                    lambda z: F.array_repeat(z["idx"], z["val"].cast("int"))))
+    m = model.select(F.struct("w", "b").alias("m"))
+    scored = test.crossJoin(m).select(
+        "y", F.when(linear_score(F.col("m"), buckets) > 0, 1).otherwise(-1).alias("p"))
+    return scored.select(F.avg((F.col("y") != F.col("p")).cast("double"))).first()[0]
+
+
+def test_sharded_quality_close_to_sequential(spark, sf001):
+    online = P.fit_online_perceptron(spark, sf001)
+    mixed = P.sharded_perceptron(spark, sf001)
+    assert _test_error(spark, sf001, mixed) <= _test_error(spark, sf001, online) + 0.05
+
+
+def test_pretrained_models_append_and_reload(spark, sf001, tmp_path):
+    table = str(tmp_path / "models")
+    spark.read.parquet(f"{sf001}/models.parquet").write.parquet(table)
+    rows = P.pretrain_topic_models(spark, sf001, model_table=table).collect()
+    assert len(rows) == 19 and {r["version"] for r in rows} == {3}
+    again = spark.read.parquet(table).where("version = 3").collect()
+    by_key = {r["model_key"]: r for r in again}
+    for r in rows:
+        assert by_key[r["model_key"]]["w"] == r["w"] and by_key[r["model_key"]]["b"] == r["b"]
+
+
+def test_learning_curve_has_every_variant_and_chunk(spark, sf001):
+    rows = P.learning_curve_feedback(spark, sf001).collect()
+    assert {(r["variant"], r["chunk"]) for r in rows} == {
+        (v[0], c) for v in P.CURVE_VARIANTS for c in range(5)}
+    assert all(0 <= r["exact"] <= r["hit"] <= 1 for r in rows)

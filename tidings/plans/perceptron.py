@@ -9,6 +9,7 @@ from tidings.functions.hashing import FEATURIZER
 from tidings.operators import labels as L
 from tidings.operators import perceptron as PT
 from tidings.sources import labelled as LT
+from tidings.session import scratch_path
 from tidings.sources.tables import read_table
 
 REVIEWS_KEY = "reviews"
@@ -88,11 +89,15 @@ def fit_multilabel_perceptron(spark: SparkSession, data_dir: str, epochs: int =
 
 
 def pretrain_topic_models(spark: SparkSession, data_dir: str, epochs: int = EPOCHS,
-                          averaged_epochs: int = 1, seed: int = SEED) -> DataFrame:
+                          averaged_epochs: int = 1, seed: int = SEED,
+                          model_table: str | None = None) -> DataFrame:
     """Per topic: balanced training lines, 10 online epochs, then averaged epochs.
 
     Trains on the train part of the labelled news lines only and returns one
     new model row per topic, versioned one above the newest stored version.
+    The rows are appended to the model table at ``model_table`` and read
+    back from it; without one, a fresh table under the checkpoint folder,
+    seeded with the stored models, receives them.
     """
     tax = read_table(spark, data_dir, "taxonomy")
     models = read_table(spark, data_dir, "models")
@@ -111,9 +116,16 @@ def pretrain_topic_models(spark: SparkSession, data_dir: str, epochs: int = EPOC
         ex.withColumn("order_keys", F.slice("order_keys", epochs + 1, averaged_epochs)),
         online, averaged_epochs, averaged=True))
     version = models.select(F.coalesce(F.max("version"), F.lit(0)) + 1).scalar()
-    return averaged.select("model_key", version.alias("version"),
+    rows = averaged.select("model_key", version.alias("version"),
                            F.lit(FEATURIZER).alias("featurizer"), "w", "b", "u_avg",
                            "beta_avg", "count_avg")
+    if model_table is None:
+        model_table = scratch_path(spark, "models")
+        models.write.parquet(model_table)
+    rows = rows.checkpoint(eager=True)
+    append_models(rows, model_table)
+    new = rows.select("model_key", "version")
+    return spark.read.parquet(model_table).join(new, ["model_key", "version"], "left_semi")
 
 
 def append_models(models: DataFrame, path: str) -> None:
