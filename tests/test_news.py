@@ -20,3 +20,31 @@ ORACLES = [
 def test_matches_reference_sql(spark, data_root, job, sql, scale):
     folder = f"{data_root}/{scale}"
     assert_same_rows(job(spark, folder), duckdb_views(folder), sql)
+
+
+@pytest.mark.parametrize("mode", ["whitespace", "treebank", "social"])
+def test_token_modes_cover_every_article(spark, sf001, mode):
+    from pyspark.sql import functions as F
+
+    toks = N.token_table(spark, sf001, mode=mode)
+    per = toks.groupBy("article_id").agg(F.count("*").alias("n"), F.max("pos").alias("m"))
+    assert per.where(F.col("n") != F.col("m") + 1).count() == 0
+    assert per.count() == N.news_corpus(spark, sf001).where(F.trim("text") != "").count()
+
+
+def test_read_corpus_formats(spark, tmp_path):
+    from tidings.sources.labelled import read_corpus
+
+    # Made-up corpus files for the test.
+    (tmp_path / "c.csv").write_text('text,label\n"a, b",pos\nc,neg\n')
+    (tmp_path / "c.json").write_text('[{"text": "x", "label": "pos"}]')
+    for lab in ("pos", "neg"):
+        (tmp_path / "txt" / lab).mkdir(parents=True)
+        (tmp_path / "txt" / lab / "1.txt").write_text(f"one {lab} doc\nsecond line")
+    rows = read_corpus(spark, str(tmp_path / "c.csv")).collect()
+    assert {(r["text"], r["label"]) for r in rows} == {("a, b", "pos"), ("c", "neg")}
+    rows = read_corpus(spark, str(tmp_path / "c.json"), "json").collect()
+    assert [(r["text"], r["label"]) for r in rows] == [("x", "pos")]
+    rows = read_corpus(spark, str(tmp_path / "txt"), "text").collect()
+    assert {r["label"] for r in rows} == {"pos", "neg"}
+    assert all("second line" in r["text"] for r in rows)

@@ -57,3 +57,68 @@ def sentiment_tokens(text: Column, faces: list[str]) -> Column:
 
 def _regex_escape(s: str) -> str:
     return "".join("\\" + c if not c.isalnum() else c for c in s)
+
+
+def regexp_tokens(text: Column | str, pattern: str, gaps: bool = False) -> Column:
+    """Tokens matching ``pattern``, or, with ``gaps``, the non-empty pieces between matches."""
+    c = F.col(text) if isinstance(text, str) else text
+    if gaps:
+        return F.filter(F.split(c, pattern), lambda t: t != F.lit(""))
+    return F.regexp_extract_all(c, F.lit(f"({pattern})"), 1)
+
+
+# Contractions the Treebank convention splits off a word, as (pattern, replacement).
+_TREEBANK_RULES = [
+    (r'^"', "`` "), (r'(\s)"', "$1`` "),
+    (r"([,;:@#$%&])", " $1 "), (r"([?!])", " $1 "), (r"([\]\[(){}<>])", " $1 "),
+    (r"--", " -- "), (r'"', " '' "),
+    (r"([^.])\.(\s*)$", "$1 .$2"),
+    (r"(?i)([^' ])('[sdm]|'ll|'re|'ve|n't)\b", "$1 $2"),
+]
+
+
+def treebank_tokens(text: Column | str) -> Column:
+    """Treebank-style tokens: punctuation split off, a sentence-final period split
+    off, double quotes as ``` `` ``` and ``''``, and clitics (``n't``, ``'s``,
+    ``'re``, ``'ve``, ``'ll``, ``'d``, ``'m``) as tokens of their own."""
+    c = F.col(text) if isinstance(text, str) else text
+    for pattern, repl in _TREEBANK_RULES:
+        c = F.regexp_replace(c, pattern, repl)
+    return whitespace_tokens(c, lower=False)
+
+
+# Social-text token classes, tried in this order.
+_SOCIAL = "|".join([
+    r"https?://\S+",                       # links
+    r"[<>]?[:;=8][\-o*']?[)\](\[dDpP/:}{@|\\]",  # ASCII faces
+    r"<3",                                  # heart
+    r"@\w+",                              # mentions
+    r"#\w+",                              # hashtags
+    r"[\p{L}\p{Nd}_]+(?:['\-][\p{L}\p{Nd}_]+)*",  # words, with inner ' and -
+    r"\.{2,}",                              # ellipses
+    r"[^\s\p{L}\p{Nd}_]",                  # any other single symbol
+])
+
+
+def social_tokens(text: Column | str, strip_handles: bool = False,
+                  reduce_len: bool = False) -> Column:
+    """Tokens of social text: links, faces, mentions and hashtags stay whole.
+
+    ``reduce_len`` cuts runs of one character to three; ``strip_handles``
+    drops mentions.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    if reduce_len:
+        c = F.regexp_replace(c, r"(.)\1{3,}", "$1$1$1")
+    toks = F.regexp_extract_all(c, F.lit(f"({_SOCIAL})"), 1)
+    if strip_handles:
+        toks = F.filter(toks, lambda t: ~t.startswith("@"))
+    return toks
+
+
+TOKENIZERS = {
+    "whitespace": lambda c: whitespace_tokens(c, lower=False),
+    "word_punct": word_punct_tokens,
+    "treebank": treebank_tokens,
+    "social": social_tokens,
+}

@@ -84,10 +84,20 @@ def article_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         "article_id", word_punct_tokens(F.col("text")).alias("tokens"))
 
 
-def token_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positional token index of the news article texts."""
-    return article_tokens(spark, data_dir).select(
-        "article_id", F.posexplode("tokens").alias("pos", "token"))
+def token_table(spark: SparkSession, data_dir: str, mode: str = "word_punct") -> DataFrame:
+    """Positional token index of the news article texts.
+
+    ``mode`` picks the tokenizer: ``whitespace``, ``word_punct`` (the default),
+    ``treebank`` or ``social`` (see :data:`tidings.functions.text.TOKENIZERS`).
+    """
+    from tidings.functions.text import TOKENIZERS
+
+    if mode == "word_punct":
+        toks = article_tokens(spark, data_dir)
+    else:
+        toks = news_corpus(spark, data_dir).select(
+            "article_id", TOKENIZERS[mode](F.col("text")).alias("tokens"))
+    return toks.select("article_id", F.posexplode("tokens").alias("pos", "token"))
 
 
 def _lower_tokens(spark, data_dir) -> DataFrame:

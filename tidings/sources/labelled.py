@@ -93,3 +93,22 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
     return (local.join(offsets, ["file", "block"])
             .select("file", (F.col("_off") + F.col("_local")).alias("line_no"), "line"))
+
+
+def read_corpus(spark: SparkSession, path: str, fmt: str = "csv",
+                text_col: str = "text", label_col: str = "label") -> DataFrame:
+    """A ``(text, label)`` corpus from CSV or TSV with a header, a JSON array of
+    objects, or plain-text files whose parent folder names the label."""
+    if fmt in ("csv", "tsv"):
+        df = (spark.read.option("header", True).option("sep", "," if fmt == "csv" else "\t")
+              .option("multiLine", True).option("escape", '"').csv(path))
+        return df.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
+    if fmt == "json":
+        df = spark.read.option("multiLine", True).json(path)
+        return df.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
+    if fmt == "text":
+        df = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
+              .text(path))
+        folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+        return df.select(F.col("value").alias("text"), folder.alias("label"))
+    raise ValueError(f"unknown corpus format {fmt!r}")
