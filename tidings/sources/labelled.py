@@ -107,8 +107,7 @@ def read_corpus(spark: SparkSession, path: str, fmt: str = "csv",
         df = spark.read.option("multiLine", True).json(path)
         return df.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
     if fmt == "text":
-        df = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-              .text(path))
+        df = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
         folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
         return df.select(F.col("value").alias("text"), folder.alias("label"))
     raise ValueError(f"unknown corpus format {fmt!r}")
