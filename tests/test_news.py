@@ -48,3 +48,23 @@ def test_read_corpus_formats(spark, tmp_path):
     rows = read_corpus(spark, str(tmp_path / "txt"), "text").collect()
     assert {r["label"] for r in rows} == {"pos", "neg"}
     assert all("second line" in r["text"] for r in rows)
+
+
+def test_collocation_measures_match_counts(spark, sf001):
+    import math
+    from collections import Counter
+
+    toks = [[t.lower() for t in r["tokens"]] for r in N.article_tokens(spark, sf001).collect()]
+    words = Counter(w for t in toks for w in t)
+    pairs = Counter((a, b) for t in toks for a, b in zip(t, t[1:]))
+    n = sum(len(t) for t in toks)
+    got = {(r["w1"], r["w2"]): r for r in N.collocation_measures(spark, sf001).collect()}
+    assert set(got) == {p for p, c in pairs.items() if c >= 3}
+    for (a, b), r in got.items():
+        c = pairs[(a, b)]
+        assert r["pmi"] == pytest.approx(math.log2(c * n / (words[a] * words[b])))
+        assert r["dice"] == pytest.approx(2 * c / (words[a] + words[b]))
+        assert r["jaccard"] == pytest.approx(c / (words[a] + words[b] - c))
+    pmi = {(r["w1"], r["w2"]): r["pmi"] for r in N.collocations(spark, sf001).collect()}
+    for p, v in pmi.items():
+        assert got[p]["pmi"] == pytest.approx(v)

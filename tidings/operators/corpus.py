@@ -44,3 +44,55 @@ def count_tokens(df: DataFrame, tokens_col: str, by: list[str] | None = None,
     by = by or []
     return (df.select(*by, F.explode(tokens_col).alias(name))
             .groupBy(*by, name).agg(F.count("*").alias("count")))
+
+
+def bigram_association(tokens_df: DataFrame, tokens_col: str = "tokens",
+                       min_freq: int = 1, window: int = 2) -> DataFrame:
+    """Association measures of every word pair seen within ``window`` tokens.
+
+    Pair counts are taken over windows (``window = 2`` is adjacent words)
+    and, as in the windowed contingency table, divided by ``window - 1``;
+    ``min_freq`` filters pairs after the marginals are taken.  Columns:
+    ``w1, w2, count`` and ``raw_freq, student_t, chi_sq, phi_sq, pmi,
+    likelihood_ratio, poisson_stirling, jaccard, dice``.
+    """
+    toks = F.col(tokens_col)
+    n = F.size(toks)
+    offsets = list(range(1, window))
+
+    def pair_at(d):
+        return lambda i: F.struct(F.element_at(toks, i).alias("w1"),
+                                  F.element_at(toks, i + d).alias("w2"))
+
+    pairs = tokens_df.select(F.explode(F.flatten(F.array(*[
+        F.when(n > d, F.transform(F.sequence(F.lit(1), F.greatest(n - d, F.lit(1))),
+                                  pair_at(d)))
+        .otherwise(F.array().cast("array<struct<w1:string,w2:string>>"))
+        for d in offsets]))).alias("p")).select("p.*")
+    words = tokens_df.select(F.explode(toks).alias("w")).groupBy("w").agg(
+        F.count("*").alias("nw"))
+    total = tokens_df.select(F.sum(n)).scalar()
+    counts = pairs.groupBy("w1", "w2").agg((F.count("*") / (window - 1)).alias("n_ii"))
+    scored = (counts.where(F.col("n_ii") * (window - 1) >= min_freq)
+              .join(words.select(F.col("w").alias("w1"), F.col("nw").alias("n_ix")), "w1")
+              .join(words.select(F.col("w").alias("w2"), F.col("nw").alias("n_xi")), "w2")
+              .withColumn("N", total))
+    n_ii, n_ix, n_xi, n_xx = F.col("n_ii"), F.col("n_ix"), F.col("n_xi"), F.col("N")
+    n_io, n_oi = n_ix - n_ii, n_xi - n_ii
+    n_oo = n_xx - n_ii - n_io - n_oi
+    e_ii = n_ix * n_xi / n_xx
+    cells = [(n_ii, n_ix * n_xi), (n_io, n_ix * (n_xx - n_xi)), (n_oi, (n_xx - n_ix) * n_xi),
+             (n_oo, (n_xx - n_ix) * (n_xx - n_xi))]
+    lr = sum(F.when(o > 0, o * F.log(o * n_xx / e)).otherwise(0.0) for o, e in cells) * 2
+    phi = ((n_ii * n_oo - n_io * n_oi) ** 2
+           / ((n_ii + n_io) * (n_ii + n_oi) * (n_io + n_oo) * (n_oi + n_oo)))
+    return scored.select(
+        "w1", "w2", F.col("n_ii").alias("count"),
+        (n_ii / n_xx).alias("raw_freq"),
+        ((n_ii - e_ii) / F.sqrt(n_ii + F.lit(1e-20))).alias("student_t"),
+        (n_xx * phi).alias("chi_sq"), phi.alias("phi_sq"),
+        F.log2(n_ii * n_xx / (n_ix * n_xi)).alias("pmi"),
+        lr.alias("likelihood_ratio"),
+        (n_ii * (F.log2(n_ii / e_ii) - 1)).alias("poisson_stirling"),
+        (n_ii / (n_ii + n_io + n_oi)).alias("jaccard"),
+        (2 * n_ii / (n_ix + n_xi)).alias("dice"))

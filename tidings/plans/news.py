@@ -407,3 +407,12 @@ SELECT word, CAST(rank AS INTEGER) AS rank, "similar", score FROM (
   SELECT *, row_number() OVER (PARTITION BY word ORDER BY score DESC, "similar") AS rank FROM h)
 WHERE rank <= 20
 """
+
+
+def collocation_measures(spark: SparkSession, data_dir: str, min_freq: int = 3,
+                         window: int = 2) -> DataFrame:
+    """Every association measure of the news corpus's word pairs seen ``min_freq`` times."""
+    from tidings.operators.corpus import bigram_association
+
+    return bigram_association(_lower_tokens(spark, data_dir), min_freq=min_freq,
+                              window=window)
