@@ -56,7 +56,10 @@ def model_bundle(models: DataFrame, taxonomy: DataFrame,
     pref: struct<w, b>>``.  A topic without a stored model is absent from
     ``topics``; a missing preference model gives NULL ``pref``.
     """
-    newest = check_featurizer(latest_models(models), featurizer)
+    # Only what scoring needs is read: the averaging history stays in the files.
+    newest = check_featurizer(
+        latest_models(models.select("model_key", "version", "featurizer", "w", "b")),
+        featurizer)
     joined = newest.join(F.broadcast(taxonomy),
                          newest["model_key"] == taxonomy["category"], "left")
     topic = F.when(F.col("idx").isNotNull(), F.struct("idx", "category", "w", "b"))
