@@ -68,26 +68,30 @@ def valence_scores(text: Column, valence: Column, booster: Column, negation: Col
         return _bind(prep, lambda st: with_words(tk, st["low"], st["up"]))
 
     def with_words(tk, low, is_upper):
+        # Every word is looked up once; the rules then index these arrays.
         n_upper = F.size(F.filter(is_upper, lambda x: x))
-        flags = F.struct(((n_upper > 0) & (n_upper < F.size(tk))).alias("cap_diff"),
-                         (F.array_position(low, F.lit("but")) - 1).alias("but_at"))
-        return _bind(flags, lambda fl: scored_words(tk, low, is_upper, fl["cap_diff"],
-                                                    fl["but_at"]))
-
-    def scored_words(tk, low, is_upper, cap_diff, but_at):
+        flags = F.struct(
+            ((n_upper > 0) & (n_upper < F.size(tk))).alias("cap_diff"),
+            (F.array_position(low, F.lit("but")) - 1).alias("but_at"),
+            F.transform(low, lambda w: F.try_element_at(valence, w)).alias("vals"),
+            F.transform(low, lambda w: F.try_element_at(booster, w)).alias("boosts"),
+            F.transform(low, lambda w: F.coalesce(
+                F.array_contains(negation, w) | w.endswith("n't"), F.lit(False)))
+            .alias("negs"))
+        return _bind(flags, lambda fl: scored_words(
+            tk, low, is_upper, fl["cap_diff"], fl["but_at"], fl["vals"], fl["boosts"],
+            fl["negs"]))
+
+    def scored_words(tk, low, is_upper, cap_diff, but_at, vals, boosts, negs):
 
         def at(arr, j):
             return F.when(j >= 0, F.try_element_at(arr, j + 1))
 
-        def negated(w):
-            return F.coalesce(F.array_contains(negation, w) | w.endswith("n't"), F.lit(False))
-
         def score(t, i):
             def _prior_word(v, back):
                 j = i - back - 1
-                wj = at(low, j)
-                prior_free = (j >= 0) & F.try_element_at(valence, wj).isNull()
-                b = F.try_element_at(booster, wj)
+                prior_free = (j >= 0) & at(vals, j).isNull()
+                b = at(boosts, j)
                 cap_j = F.coalesce(at(is_upper, j), F.lit(False)) & cap_diff
                 scalar = F.when(b.isNull(), F.lit(0.0)).otherwise(
                     F.when(v < 0, -b).otherwise(b)
@@ -95,8 +99,8 @@ def valence_scores(text: Column, valence: Column, booster: Column, negation: Col
                     .otherwise(0.0)) * DAMPING[back]
                 boosted = v + scalar
                 if back == 0:
-                    neg = F.when(negated(at(low, i - 1)), boosted * NEGATION_FACTOR) \
-                        .otherwise(boosted)
+                    neg = F.when(F.coalesce(at(negs, i - 1), F.lit(False)),
+                                 boosted * NEGATION_FACTOR).otherwise(boosted)
                 else:
                     between = [at(low, i - k) for k in range(1, back + 1)]
                     so = F.lit(False)
@@ -104,15 +108,15 @@ def valence_scores(text: Column, valence: Column, booster: Column, negation: Col
                         so = so | F.coalesce(x.isin(NEVER_INTENSIFIERS), F.lit(False))
                     neg = (F.when(F.coalesce(at(low, j) == "never", F.lit(False)) & so,
                                   boosted * NEVER_SO_FACTOR)
-                           .when(negated(wj), boosted * NEGATION_FACTOR).otherwise(boosted))
+                           .when(F.coalesce(at(negs, j), F.lit(False)),
+                                 boosted * NEGATION_FACTOR).otherwise(boosted))
                 return F.when(F.coalesce(prior_free, F.lit(False)), neg).otherwise(v)
 
             def _step_for(back):
                 return lambda vv: _prior_word(vv, back)
 
-            w = at(low, i)
-            v0 = F.try_element_at(valence, w)
-            boost_here = F.try_element_at(booster, w).isNotNull()
+            v0 = at(vals, i)
+            boost_here = at(boosts, i).isNotNull()
             caps = F.coalesce(at(is_upper, i), F.lit(False)) & cap_diff
             v = v0 + F.when(caps, F.when(v0 > 0, CAPS_BOOST).otherwise(-CAPS_BOOST)) \
                 .otherwise(0.0)
