@@ -60,7 +60,7 @@ def zero_models(keys: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
         F.lit(0.0).alias("beta_avg"), F.lit(1.0).alias("count_avg"))
 
 
-def _make_trainer(epochs: int, averaged: bool, width: int):
+def _make_trainer(epochs: int, averaged: bool, width: int, emit_unchanged: bool = True):
     def train(ex: pd.DataFrame, init: pd.DataFrame) -> pd.DataFrame:
         if ex.empty:
             return pd.DataFrame(columns=TRAIN_COLUMNS)
@@ -76,6 +76,7 @@ def _make_trainer(epochs: int, averaged: bool, width: int):
         else:
             w, b, u, beta, c = np.zeros(width), 0.0, np.zeros(width), 0.0, 1.0
         out = []
+        last_seg = ex["segment"].max()
         for seg, part in ex.groupby("segment", sort=True):
             # Buckets within one example are distinct, so fancy-index updates are exact.
             idx = [np.asarray(x, dtype=np.int64) for x in part["idx"]]
@@ -107,8 +108,9 @@ def _make_trainer(epochs: int, averaged: bool, width: int):
             if averaged:
                 w = w - u / c
                 b = b - beta / c
-            out.append((key, shard, int(seg), w.tolist(), b, u.tolist(), beta, c, len(y),
-                        mistakes, before, errors()))
+            if emit_unchanged or averaged or mistakes > 0 or seg == last_seg:
+                out.append((key, shard, int(seg), w.tolist(), b, u.tolist(), beta, c, len(y),
+                            mistakes, before, errors()))
         return pd.DataFrame(out, columns=TRAIN_COLUMNS)
 
     return train
@@ -119,9 +121,12 @@ TRAIN_COLUMNS = ["model_key", "shard", "segment", "w", "b", "u_avg", "beta_avg",
 
 
 def train(examples: DataFrame, init: DataFrame, epochs: int, averaged: bool,
-          width: int = DEFAULT_WIDTH) -> DataFrame:
+          width: int = DEFAULT_WIDTH, emit_unchanged: bool = True) -> DataFrame:
     """Train every ``(model_key, shard)`` group through its segments in order.
 
+    With ``emit_unchanged=False`` an online model's segments without a
+    mistake (which leave it unchanged) are not emitted, except the last.
+
     ``examples`` needs ``model_key, shard, segment, order_keys (array, one per
     epoch), ties (array), idx, val, y``; ``init`` one model row per key (keys
     without one start from zero).  Returns one row per group and segment with
@@ -142,7 +147,8 @@ def train(examples: DataFrame, init: DataFrame, epochs: int, averaged: bool,
         "beta_avg", "count_avg")
     return (ex.groupBy("model_key", "shard")
             .cogroup(start.groupBy("model_key", "shard"))
-            .applyInPandas(_make_trainer(epochs, averaged, width), TRAIN_OUTPUT))
+            .applyInPandas(_make_trainer(epochs, averaged, width, emit_unchanged),
+                           TRAIN_OUTPUT))
 
 
 def final_state(trained: DataFrame) -> DataFrame:
