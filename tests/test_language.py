@@ -213,3 +213,12 @@ def test_agreement_matches_reference(spark, sf001):
     assert got["kappa"] == pytest.approx(sum(ks) / len(ks))
     assert got["pi"] == pytest.approx(sum(pis) / len(pis))
     assert got["alpha"] == pytest.approx(1 - do / de)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_overlap_matches_sql(spark, data_root, scale):
+    from conftest import assert_same_rows, duckdb_views
+
+    folder = f"{data_root}/{scale}"
+    assert_same_rows(LG.overlap_match(spark, folder), duckdb_views(folder),
+                     LG.OVERLAP_MATCH_SQL)

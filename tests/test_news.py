@@ -68,3 +68,10 @@ def test_collocation_measures_match_counts(spark, sf001):
     pmi = {(r["w1"], r["w2"]): r["pmi"] for r in N.collocations(spark, sf001).collect()}
     for p, v in pmi.items():
         assert got[p]["pmi"] == pytest.approx(v)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_collocation_measures_match_sql(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    assert_same_rows(N.collocation_measures(spark, folder), duckdb_views(folder),
+                     N.COLLOCATION_MEASURES_SQL)

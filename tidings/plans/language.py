@@ -485,3 +485,18 @@ def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     ann.unpersist()
     return spark.createDataFrame([(mean(ao), mean(kappa), mean(pi), alpha)],
                                  "ao double, kappa double, pi double, alpha double")
+
+
+# Reference SQL (DuckDB) of the shared and extra words per pair.
+OVERLAP_MATCH_SQL = r"""
+WITH p AS (
+  SELECT pair_id,
+         list_distinct(list_transform(target, lambda x: lower(x))) AS a,
+         list_distinct(list_transform(hypothesis, lambda x: lower(x))) AS b
+  FROM sentence_pairs WHERE hypothesis IS NOT NULL)
+SELECT pair_id,
+       len(list_filter(b, lambda x: list_contains(a, x)))::INTEGER AS overlap,
+       len(list_filter(b, lambda x: NOT list_contains(a, x)))::INTEGER AS hyp_extra,
+       len(list_filter(a, lambda x: NOT list_contains(b, x)))::INTEGER AS text_extra
+FROM p
+"""

@@ -416,3 +416,30 @@ def collocation_measures(spark: SparkSession, data_dir: str, min_freq: int = 3,
 
     return bigram_association(_lower_tokens(spark, data_dir), min_freq=min_freq,
                               window=window)
+
+COLLOCATION_MEASURES_SQL = f"""
+WITH t AS ({_LOWER}),
+w AS (SELECT unnest(toks) AS w FROM t),
+wc AS (SELECT w, count(*) AS n FROM w GROUP BY w),
+total AS (SELECT count(*)::DOUBLE AS nxx FROM w),
+p AS (SELECT toks[i] AS w1, toks[i + 1] AS w2
+      FROM t, LATERAL (SELECT unnest(generate_series(1, len(toks) - 1)) AS i)
+      WHERE len(toks) >= 2),
+b AS (SELECT w1, w2, count(*)::DOUBLE AS nii FROM p GROUP BY 1, 2 HAVING count(*) >= 3),
+c AS (SELECT b.w1, b.w2, nii, x.n::DOUBLE AS nix, y.n::DOUBLE AS nxi, nxx,
+             x.n - nii AS nio, y.n - nii AS noi, nxx - x.n - y.n + nii AS noo,
+             x.n * y.n / nxx AS eii
+      FROM b JOIN wc x ON x.w = b.w1 JOIN wc y ON y.w = b.w2, total),
+s AS (SELECT *, power(nii * noo - nio * noi, 2)
+                / ((nii + nio) * (nii + noi) * (nio + noo) * (noi + noo)) AS phi FROM c)
+SELECT w1, w2, nii AS count, nii / nxx AS raw_freq, (nii - eii) / sqrt(nii + 1e-20) AS student_t,
+       nxx * phi AS chi_sq, phi AS phi_sq, log2(nii * nxx / (nix * nxi)) AS pmi,
+       2 * ((CASE WHEN nii > 0 THEN nii * ln(nii * nxx / (nix * nxi)) ELSE 0 END)
+          + (CASE WHEN nio > 0 THEN nio * ln(nio * nxx / (nix * (nxx - nxi))) ELSE 0 END)
+          + (CASE WHEN noi > 0 THEN noi * ln(noi * nxx / ((nxx - nix) * nxi)) ELSE 0 END)
+          + (CASE WHEN noo > 0 THEN noo * ln(noo * nxx / ((nxx - nix) * (nxx - nxi))) ELSE 0 END))
+         AS likelihood_ratio,
+       nii * (log2(nii / eii) - 1) AS poisson_stirling, nii / (nii + nio + noi) AS jaccard,
+       2 * nii / (nix + nxi) AS dice
+FROM s
+"""
