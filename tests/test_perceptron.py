@@ -87,3 +87,21 @@ def test_learning_curve_has_every_variant_and_chunk(spark, sf001):
     assert {(r["variant"], r["chunk"]) for r in rows} == {
         (v[0], c) for v in P.CURVE_VARIANTS for c in range(5)}
     assert all(0 <= r["exact"] <= r["hit"] <= 1 for r in rows)
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "json"])
+def test_models_save_and_load(spark, sf001, tmp_path, fmt):
+    from tidings.sources.models import load_models, save_models
+
+    trained = P.fit_averaged_perceptron(spark, sf001, epochs=2)
+    path = str(tmp_path / fmt)
+    save_models(trained, path, history=True, fmt=fmt)
+    back = load_models(spark, path, history=True, fmt=fmt).collect()[0]
+    orig = trained.collect()[0]
+    assert back["w"] == orig["w"] and back["u_avg"] == orig["u_avg"]
+    assert back["count_avg"] == orig["count_avg"]
+    bare = str(tmp_path / (fmt + "_bare"))
+    save_models(trained, bare, history=False, fmt=fmt)
+    reset = load_models(spark, bare, history=True, fmt=fmt).collect()[0]
+    assert reset["w"] == orig["w"] and set(reset["u_avg"]) == {0.0}
+    assert reset["count_avg"] == 1.0
