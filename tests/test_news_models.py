@@ -130,3 +130,9 @@ def test_paice_indexes_on_a_small_table(spark):
         r = got[name]
         assert (r["gdmt"], r["gumt"], r["gdnt"], r["gwmt"]) == (gdmt, gumt, gdnt, gwmt)
         assert r["ui"] == pytest.approx(gumt / gdmt) and r["oi"] == pytest.approx(gwmt / gdnt)
+
+
+def test_mixture_clusters_after_projection(spark, sf001):
+    got = NM.cluster_vectors(spark, sf001, k=5, method="gmm", reduce_to=8).toPandas()
+    assert got.article_id.is_unique and set(got.cluster) <= set(range(5))
+    assert len(got) == N.news_corpus(spark, sf001).count()

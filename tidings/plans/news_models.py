@@ -24,13 +24,32 @@ MAX_ITER = 20
 
 
 def cluster_vectors(spark: SparkSession, data_dir: str, k: int = CLUSTERS, seed: int = 0,
-                    max_iter: int = MAX_ITER) -> DataFrame:
-    """K-means over unit-length hashed term-count vectors of the corpus articles."""
+                    max_iter: int = MAX_ITER, method: str = "kmeans",
+                    reduce_to: int | None = None) -> DataFrame:
+    """Cluster unit-length hashed term-count vectors of the corpus articles.
+
+    ``method`` is ``kmeans`` or ``gmm`` (a Gaussian mixture); ``reduce_to``
+    first projects the vectors onto that many principal components, which a
+    mixture over 2,000 dimensions needs (it defaults to 20 for ``gmm``).
+    """
+    from pyspark.ml.clustering import GaussianMixture
+    from pyspark.ml.feature import PCA
+
     corpus = news_corpus(spark, data_dir).select("article_id", "text")
     vec = with_ml_features(corpus, "text", "counts")
     unit = Normalizer(inputCol="counts", outputCol="features", p=2.0).transform(vec)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
-                   predictionCol="cluster").fit(unit)
+    if method == "gmm" and reduce_to is None:
+        reduce_to = 20
+    if reduce_to:
+        pca = PCA(k=reduce_to, inputCol="features", outputCol="reduced").fit(unit)
+        unit = pca.transform(unit).drop("features").withColumnRenamed("reduced", "features")
+    if method == "kmeans":
+        est = KMeans(k=k, seed=seed, maxIter=max_iter)
+    elif method == "gmm":
+        est = GaussianMixture(k=k, seed=seed, maxIter=max_iter)
+    else:
+        raise ValueError(f"unknown clustering method {method!r}")
+    model = est.setFeaturesCol("features").setPredictionCol("cluster").fit(unit)
     return model.transform(unit).select("article_id", F.col("cluster").cast("int"))
 
 
