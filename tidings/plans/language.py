@@ -355,8 +355,10 @@ def viterbi_links(pairs: DataFrame, t: DataFrame, src_col: str, tgt_col: str) ->
                        .alias("epos", "e"))
     tgt = pairs.select("pair_id", F.posexplode(tgt_col).alias("fpos", "f"))
     cand = tgt.join(src, "pair_id").join(t, ["e", "f"])
+    # Probabilities are rounded before the argmax so that sums taken in a
+    # different order (another partitioning) cannot flip a near tie.
     best = cand.groupBy("pair_id", "fpos").agg(
-        F.min_by("epos", F.struct((-F.col("t")).alias("m"), F.col("epos"))).alias("epos"))
+        F.min_by("epos", F.struct((-F.round("t", 12)).alias("m"), F.col("epos"))).alias("epos"))
     return best.where(F.col("epos") > 0).select("pair_id", "fpos", (F.col("epos") - 1)
                                                  .alias("epos"))
 
@@ -413,7 +415,9 @@ def link_accuracy(spark: SparkSession, data_dir: str, iterations: int = IBM1_ITE
     scores = heads.agg(F.count("*").alias("tokens"),
                        F.avg(F.when(same_word, 1.0).otherwise(0.0)).alias("uas"),
                        F.avg(F.when(same_word & same_pos, 1.0).otherwise(0.0)).alias("las"))
-    out = counts.crossJoin(scores).select(
+    # Two one-row aggregates side by side: the second rides along as scalar values.
+    s = scores.select(F.struct("tokens", "uas", "las").alias("s")).scalar()
+    out = counts.withColumn("_s", s).select("*", "_s.*").select(
         "tokens", "predicted_links", "sure_links", "possible_links",
         (1.0 - (F.col("a_sure") + F.col("a_possible"))
          / (F.col("predicted_links") + F.col("sure_links"))).alias("aer"), "uas", "las")
@@ -471,10 +475,11 @@ def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     multi = per_item.where(F.col("m") >= 2)
     label_totals = (ann.join(multi.select("item"), "item").groupBy("label")
                     .agg(F.count("*").alias("nl")))
+    nsq = label_totals.agg(F.sum(F.col("nl") * F.col("nl"))).scalar()
     alpha_parts = multi.agg(
         F.sum("m").alias("n"),
         F.sum((F.col("m") * F.col("m") - F.col("sq")) / (F.col("m") - 1)).alias("do_sum")
-    ).crossJoin(label_totals.agg(F.sum(F.col("nl") * F.col("nl")).alias("nsq")))
+    ).withColumn("nsq", nsq)
     ap = alpha_parts.first()
     alpha = None
     if ap["n"] and ap["n"] > 1:

@@ -139,10 +139,13 @@ def _paice(assigned: DataFrame, stemmer: str) -> DataFrame:
     by_lemma = assigned.groupBy("lemma").agg(F.count("*").alias("n"))
     by_stem = assigned.groupBy("stem").agg(F.count("*").alias("m"))
     total = assigned.count()
+    lemma_sums = by_lemma.select(F.struct(
+        F.sum(pairs(F.col("n"))).alias("gdmt"),
+        F.sum(F.col("n") * (total - F.col("n")) / 2.0).alias("gdnt")).alias("x")).scalar()
+    same_stem = by_stem.select(F.sum(pairs(F.col("m")))).scalar()
     row = (both.agg(F.sum(pairs(F.col("c"))).alias("same_both"))
-           .crossJoin(by_lemma.agg(F.sum(pairs(F.col("n"))).alias("gdmt"),
-                                   F.sum(F.col("n") * (total - F.col("n")) / 2.0).alias("gdnt")))
-           .crossJoin(by_stem.agg(F.sum(pairs(F.col("m"))).alias("same_stem"))))
+           .select("same_both", lemma_sums["gdmt"].alias("gdmt"),
+                   lemma_sums["gdnt"].alias("gdnt"), same_stem.alias("same_stem")))
     return row.select(
         F.lit(stemmer).alias("stemmer"), F.lit(total).cast("bigint").alias("words"),
         "gdmt", (F.col("gdmt") - F.col("same_both")).alias("gumt"), "gdnt",
