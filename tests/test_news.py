@@ -75,3 +75,24 @@ def test_collocation_measures_match_sql(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
     assert_same_rows(N.collocation_measures(spark, folder), duckdb_views(folder),
                      N.COLLOCATION_MEASURES_SQL)
+
+
+def test_skipgrams_and_padding(spark):
+    from itertools import combinations
+
+    from pyspark.sql import functions as F
+
+    from tidings.operators.corpus import padded, skipgrams
+
+    toks = ["a", "b", "c", "d", "e"]
+    df = spark.createDataFrame([(toks,), (["x"],), ([],)], "t array<string>")
+    got = df.select(skipgrams(F.col("t"), 2, 2).alias("g")).collect()
+    want = sorted(" ".join(toks[i] for i in c) for c in combinations(range(5), 2)
+                  if c[1] - c[0] <= 3)
+    assert sorted(got[0]["g"]) == want and got[1]["g"] == [] and got[2]["g"] == []
+    tri = df.select(skipgrams(F.col("t"), 3, 1).alias("g")).collect()[0]["g"]
+    want3 = sorted(" ".join(toks[i] for i in c) for c in combinations(range(5), 3)
+                   if c[2] - c[0] <= 3)
+    assert sorted(tri) == want3
+    pad = df.select(padded(F.col("t"), 3).alias("p")).collect()[1]["p"]
+    assert pad == ["<s>", "<s>", "x", "</s>", "</s>"]

@@ -96,3 +96,38 @@ def bigram_association(tokens_df: DataFrame, tokens_col: str = "tokens",
         (n_ii * (F.log2(n_ii / e_ii) - 1)).alias("poisson_stirling"),
         (n_ii / (n_ii + n_io + n_oi)).alias("jaccard"),
         (2 * n_ii / (n_ix + n_xi)).alias("dice"))
+
+
+def padded(tokens: Column, n: int, left: str | None = "<s>",
+           right: str | None = "</s>") -> Column:
+    """Tokens with ``n - 1`` pad symbols on either side (None leaves a side unpadded)."""
+    parts = []
+    if left is not None and n > 1:
+        parts.append(F.array_repeat(F.lit(left), n - 1))
+    parts.append(tokens)
+    if right is not None and n > 1:
+        parts.append(F.array_repeat(F.lit(right), n - 1))
+    return F.concat(*parts) if len(parts) > 1 else tokens
+
+
+def skipgrams(tokens: Column, n: int, k: int, sep: str = " ") -> Column:
+    """All n-grams with at most ``k`` skipped tokens in total, joined by ``sep``.
+
+    Each n-gram starts at a token and picks its other ``n - 1`` tokens from
+    the next ``n - 1 + k`` positions, in order.
+    """
+    from itertools import combinations
+
+    shapes = [c for c in combinations(range(1, n + k), n - 1)]
+    size = F.size(tokens)
+
+    def at_start(i):
+        grams = [F.when(i + max(c, default=0) <= size, F.array_join(F.array(
+            F.element_at(tokens, i), *[F.element_at(tokens, i + d) for d in c]), sep))
+            for c in shapes]
+        return F.array(*grams)
+
+    starts = F.sequence(F.lit(1), F.greatest(size, F.lit(1)))
+    every = F.flatten(F.transform(starts, at_start))
+    return F.when(size >= n, F.filter(every, lambda g: g.isNotNull())).otherwise(
+        F.array().cast("array<string>"))

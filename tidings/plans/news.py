@@ -105,10 +105,22 @@ def _lower_tokens(spark, data_dir) -> DataFrame:
         "article_id", F.transform("tokens", lambda t: F.lower(t)).alias("tokens"))
 
 
-def ngram_counts(spark: SparkSession, data_dir: str, orders=(1, 2, 3)) -> DataFrame:
-    """Counts of word n-grams of the given orders over the whole corpus."""
+def ngram_counts(spark: SparkSession, data_dir: str, orders=(1, 2, 3), skip: int = 0,
+                 pad: bool = False) -> DataFrame:
+    """Counts of word n-grams of the given orders over the whole corpus.
+
+    ``skip`` allows that many skipped tokens inside an n-gram (skip-grams);
+    ``pad`` adds ``n - 1`` start and end symbols to every article.
+    """
+    from tidings.operators.corpus import padded, skipgrams
+
     toks = _lower_tokens(spark, data_dir)
-    grams = F.array(*[F.struct(F.lit(n).alias("n"), ngrams(F.col("tokens"), n).alias("g"))
+
+    def grams_of(n):
+        t = padded(F.col("tokens"), n) if pad else F.col("tokens")
+        return skipgrams(t, n, skip) if skip else ngrams(t, n)
+
+    grams = F.array(*[F.struct(F.lit(n).alias("n"), grams_of(n).alias("g"))
                       for n in orders])
     ex = toks.select(F.explode(grams).alias("x")).select(
         F.col("x.n").alias("n"), F.explode("x.g").alias("gram"))
