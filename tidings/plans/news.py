@@ -47,8 +47,8 @@ def build_news_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_news_corpus(corpus: DataFrame, lines_path: str, articles_path: str) -> None:
     """Store the corpus twice: as ``category  text`` lines and as Parquet by category."""
-    N.labelled_lines(corpus).write.mode("overwrite").text(lines_path)
-    corpus.write.mode("overwrite").partitionBy("category").parquet(articles_path)
+    N.labelled_lines(corpus).write.mode("errorifexists").text(lines_path)
+    corpus.write.mode("errorifexists").partitionBy("category").parquet(articles_path)
 
 
 def news_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def flatten_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_flat_posts(df: DataFrame, path: str) -> None:
     """Export flattened post rows as CSV files with a header line."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("errorifexists").option("header", True).csv(path)
 
 
 # Faces that mark a post as happy or sad for sentiment training.

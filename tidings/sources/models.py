@@ -19,7 +19,7 @@ def save_models(models: DataFrame, path: str, history: bool = True, fmt: str = "
     cols = [c for c in ("model_key", "version", "featurizer", "w", "b") if c in models.columns]
     if history:
         cols += ["u_avg", "beta_avg", "count_avg"]
-    models.select(*cols).write.mode("overwrite").format(fmt).save(path)
+    models.select(*cols).write.mode("errorifexists").format(fmt).save(path)
 
 
 def load_models(spark: SparkSession, path: str, history: bool = True,
