@@ -136,3 +136,12 @@ def test_mixture_clusters_after_projection(spark, sf001):
     got = NM.cluster_vectors(spark, sf001, k=5, method="gmm", reduce_to=8).toPandas()
     assert got.article_id.is_unique and set(got.cluster) <= set(range(5))
     assert len(got) == N.news_corpus(spark, sf001).count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_kneser_ney_matches_sql(spark, data_root, scale):
+    from conftest import assert_same_rows, duckdb_views
+
+    folder = f"{data_root}/{scale}"
+    assert_same_rows(NM.trigram_kneser_ney(spark, folder), duckdb_views(folder),
+                     NM.TRIGRAM_KNESER_NEY_SQL)

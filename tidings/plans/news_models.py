@@ -341,3 +341,32 @@ def segmentation_error(spark: SparkSession, data_dir: str, w: int = PSEUDO_SENTE
         F.first("n").alias("tokens"), F.first("k").alias("k"),
         F.avg(F.when(F.col("r") != F.col("hh"), 1.0).otherwise(0.0)).alias("window_diff"),
         F.avg(F.when((F.col("r") > 0) != (F.col("hh") > 0), 1.0).otherwise(0.0)).alias("pk"))
+
+
+# Reference SQL (DuckDB) of the Kneser-Ney trigram probabilities.
+def _kn_sql() -> str:
+    from tidings.plans.news import _LOWER
+
+    return f"""
+WITH t AS ({_LOWER}),
+g AS (SELECT article_id, toks[i] AS w0, toks[i + 1] AS w1, toks[i + 2] AS w2,
+             ('0x' || substr(md5('kn:' || article_id), 1, 8))::BIGINT % 5 <> 0 AS train
+      FROM t, LATERAL (SELECT unnest(generate_series(1, len(toks) - 2)) AS i)
+      WHERE len(toks) >= 3),
+c AS (SELECT w0, w1, w2, count(*) AS c FROM g WHERE train GROUP BY ALL),
+pre AS (SELECT w0, w1, sum(c) AS c01, count(*) AS after FROM c GROUP BY ALL),
+suf AS (SELECT w1, w2, count(*) AS before FROM c GROUP BY ALL),
+mid AS (SELECT w1, count(*) AS around FROM c GROUP BY ALL),
+e AS (SELECT DISTINCT w0, w1, w2 FROM g)
+SELECT e.w0, e.w1, e.w2, coalesce(c.c, 0) AS count,
+       CASE WHEN c.c IS NOT NULL THEN (c.c - 0.75) / pre.c01
+            WHEN pre.c01 IS NOT NULL AND suf.before IS NOT NULL THEN
+                 coalesce(0.75 * pre.after / pre.c01
+                          * (suf.before / nullif(mid.around - pre.after, 0)), 0.0)
+            ELSE 0.0 END AS prob
+FROM e LEFT JOIN c USING (w0, w1, w2) LEFT JOIN pre USING (w0, w1)
+     LEFT JOIN suf USING (w1, w2) LEFT JOIN mid USING (w1)
+"""
+
+
+TRIGRAM_KNESER_NEY_SQL = _kn_sql()
