@@ -222,3 +222,13 @@ def test_overlap_matches_sql(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
     assert_same_rows(LG.overlap_match(spark, folder), duckdb_views(folder),
                      LG.OVERLAP_MATCH_SQL)
+
+
+def test_pairwise_agreement_means_equal_the_summary(spark, sf001):
+    pairs = LG.agreement_by_pair(spark, sf001).collect()
+    per = [r for r in pairs if r["coder_a"] != "*"]
+    summary = LG.annotator_agreement(spark, sf001).collect()[0]
+    assert summary["ao"] == pytest.approx(sum(r["ao"] for r in per) / len(per))
+    assert summary["kappa"] == pytest.approx(sum(r["kappa"] for r in per) / len(per))
+    assert all(r["s"] <= 1 for r in per)
+    assert [r for r in pairs if r["coder_a"] == "*"]

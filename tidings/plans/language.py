@@ -505,3 +505,55 @@ SELECT pair_id,
        len(list_filter(a, lambda x: NOT list_contains(b, x)))::INTEGER AS text_extra
 FROM p
 """
+
+
+def agreement_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coder pair over shared items: items, observed agreement, Bennett's S,
+    Cohen's kappa and Scott's pi; plus a row ``*`` with the Davies-Fleiss
+    multi-coder kappa (observed and expected agreement averaged over pairs).
+
+    One aggregation pass over items pivoted to one column per coder; the
+    small per-pair tallies are finished on the driver (bounded by the number
+    of coders and labels).
+    """
+    ann = read_table(spark, data_dir, "annotations").dropDuplicates(["coder", "item"]).persist()
+    coders = [r[0] for r in ann.select("coder").distinct().orderBy("coder")
+              .limit(MAX_CODERS + 1).collect()]
+    labels = [r[0] for r in ann.select("label").distinct().orderBy("label")
+              .limit(MAX_LABELS + 1).collect()]
+    if len(coders) > MAX_CODERS or len(labels) > MAX_LABELS:
+        raise ValueError("too many coders or labels for pairwise agreement")
+    wide = ann.groupBy("item").pivot("coder", coders).agg(F.first("label"))
+    pairs = [(a, b) for i, a in enumerate(coders) for b in coders[i + 1:]]
+    aggs = []
+    for i, (a, b) in enumerate(pairs):
+        ca, cb = F.col(f"`{a}`"), F.col(f"`{b}`")
+        both = ca.isNotNull() & cb.isNotNull()
+        aggs += [F.count_if(both).alias(f"n{i}"), F.count_if(both & (ca == cb)).alias(f"eq{i}")]
+        for j, lab in enumerate(labels):
+            aggs += [F.count_if(both & (ca == lab)).alias(f"a{i}_{j}"),
+                     F.count_if(both & (cb == lab)).alias(f"b{i}_{j}")]
+    row = wide.agg(*aggs).first() if aggs else None
+    ann.unpersist()
+    out, aos, aes = [], [], []
+    q = len(labels)
+    for i, (a, b) in enumerate(pairs):
+        n = row[f"n{i}"]
+        if not n:
+            continue
+        ao = row[f"eq{i}"] / n
+        sa = [row[f"a{i}_{j}"] / n for j in range(q)]
+        sb = [row[f"b{i}_{j}"] / n for j in range(q)]
+        ae_k = sum(x * y for x, y in zip(sa, sb))
+        ae_p = sum(((x + y) / 2) ** 2 for x, y in zip(sa, sb))
+        s_b = (ao - 1 / q) / (1 - 1 / q) if q > 1 else None
+        out.append((a, b, int(n), ao, s_b, (ao - ae_k) / (1 - ae_k) if ae_k != 1 else None,
+                    (ao - ae_p) / (1 - ae_p) if ae_p != 1 else None))
+        aos.append(ao)
+        aes.append(ae_k)
+    if aos:
+        ao_m, ae_m = sum(aos) / len(aos), sum(aes) / len(aes)
+        out.append(("*", "*", None, ao_m, None,
+                    (ao_m - ae_m) / (1 - ae_m) if ae_m != 1 else None, None))
+    return spark.createDataFrame(out, "coder_a string, coder_b string, items int, ao double, "
+                                      "s double, kappa double, pi double")
