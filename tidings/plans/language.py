@@ -426,15 +426,10 @@ def link_accuracy(spark: SparkSession, data_dir: str, iterations: int = IBM1_ITE
 
 # --- coder agreement -------------------------------------------------------------
 
-def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed agreement, Cohen's kappa and Scott's pi (means over coder pairs) and
-    Krippendorff's alpha (nominal), in one row.
-
-    Items are pivoted to one column per coder, so every coder pair is scored
-    in one aggregation pass without pairing rows.
-    """
-    ann = read_table(spark, data_dir, "annotations").dropDuplicates(["coder", "item"])
-    ann = ann.persist()
+def _pair_tallies(ann: DataFrame):
+    """Per coder pair over shared items: shared count, equal count and each
+    coder's label counts, in one aggregation over items pivoted to one column
+    per coder.  Returns ``(labels, pairs, row)``."""
     coders = [r[0] for r in ann.select("coder").distinct().orderBy("coder")
               .limit(MAX_CODERS + 1).collect()]
     labels = [r[0] for r in ann.select("label").distinct().orderBy("label")
@@ -452,6 +447,19 @@ def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
             aggs += [F.count_if(both & (ca == lab)).alias(f"a{i}_{j}"),
                      F.count_if(both & (cb == lab)).alias(f"b{i}_{j}")]
     row = wide.agg(*aggs).first() if aggs else None
+    return labels, pairs, row
+
+
+def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed agreement, Cohen's kappa and Scott's pi (means over coder pairs) and
+    Krippendorff's alpha (nominal), in one row.
+
+    Items are pivoted to one column per coder, so every coder pair is scored
+    in one aggregation pass without pairing rows.
+    """
+    ann = read_table(spark, data_dir, "annotations").dropDuplicates(["coder", "item"])
+    ann = ann.persist()
+    labels, pairs, row = _pair_tallies(ann)
     ao, kappa, pi = [], [], []
     for i in range(len(pairs)):
         n = row[f"n{i}"]
@@ -517,23 +525,7 @@ def agreement_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     of coders and labels).
     """
     ann = read_table(spark, data_dir, "annotations").dropDuplicates(["coder", "item"]).persist()
-    coders = [r[0] for r in ann.select("coder").distinct().orderBy("coder")
-              .limit(MAX_CODERS + 1).collect()]
-    labels = [r[0] for r in ann.select("label").distinct().orderBy("label")
-              .limit(MAX_LABELS + 1).collect()]
-    if len(coders) > MAX_CODERS or len(labels) > MAX_LABELS:
-        raise ValueError("too many coders or labels for pairwise agreement")
-    wide = ann.groupBy("item").pivot("coder", coders).agg(F.first("label"))
-    pairs = [(a, b) for i, a in enumerate(coders) for b in coders[i + 1:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        ca, cb = F.col(f"`{a}`"), F.col(f"`{b}`")
-        both = ca.isNotNull() & cb.isNotNull()
-        aggs += [F.count_if(both).alias(f"n{i}"), F.count_if(both & (ca == cb)).alias(f"eq{i}")]
-        for j, lab in enumerate(labels):
-            aggs += [F.count_if(both & (ca == lab)).alias(f"a{i}_{j}"),
-                     F.count_if(both & (cb == lab)).alias(f"b{i}_{j}")]
-    row = wide.agg(*aggs).first() if aggs else None
+    labels, pairs, row = _pair_tallies(ann)
     ann.unpersist()
     out, aos, aes = [], [], []
     q = len(labels)
