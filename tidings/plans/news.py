@@ -215,6 +215,10 @@ def sentence_table(spark: SparkSession, data_dir: str) -> DataFrame:
         "article_id", "sent_id", "x.start", "x.end", "x.sentence")
 
 
+# Largest gazetteer that is broadcast to the tasks.
+MAX_GAZETTEER = 1_000_000
+
+
 def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-overlapping, longest-first mentions of gazetteer names in article texts."""
     names = (_word_list(spark, data_dir, "gazetteer")
@@ -233,8 +237,9 @@ def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda i: F.struct(i.alias("start"), n.alias("len"),
                                F.array_join(F.slice(F.col("t"), i + 1, n), " ").alias("entity"))))
     )).alias("c")).select("article_id", "c.*")
-    # The gazetteer is a fixed list: broadcast it.
-    hits = cands.join(F.broadcast(names), ["entity", "len"], "left_semi")
+    # The gazetteer is a fixed list: broadcast it when its size allows.
+    small = names.count() <= MAX_GAZETTEER
+    hits = cands.join(F.broadcast(names) if small else names, ["entity", "len"], "left_semi")
     per_doc = hits.groupBy("article_id").agg(
         F.array_sort(F.collect_list(F.struct("start", (-F.col("len")).alias("neg_len"),
                                              "entity"))).alias("c"))

@@ -329,7 +329,7 @@ def segmentation_error(spark: SparkSession, data_dir: str, w: int = PSEUDO_SENTE
         Window.unboundedPreceding, Window.currentRow)
     cum = flags.select("text_id", "pos", "rb", "hb", F.sum("rb").over(upto).alias("cr"),
                        F.sum("hb").over(upto).alias("ch"))
-    start_rows = cum.join(F.broadcast(win), "text_id").where(
+    start_rows = cum.join(win, "text_id").where(
         F.col("pos") <= F.col("n") - F.col("k")).withColumn(
         "end", F.col("pos") + F.col("k") - 1)
     end_rows = cum.select("text_id", F.col("pos").alias("end"), F.col("cr").alias("cr_end"),
