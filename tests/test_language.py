@@ -232,3 +232,24 @@ def test_pairwise_agreement_means_equal_the_summary(spark, sf001):
     assert summary["kappa"] == pytest.approx(sum(r["kappa"] for r in per) / len(per))
     assert all(r["s"] <= 1 for r in per)
     assert [r for r in pairs if r["coder_a"] == "*"]
+
+
+def test_backoff_affix_pattern_and_tag_map_stages(spark):
+    # Made-up tagged sentences for the test.
+    train = spark.createDataFrame(
+        [(1, 0, 0, "The", "DT"), (1, 0, 1, "dog", "NN"), (1, 0, 2, "walked", "VBD"),
+         (1, 0, 3, "quickly", "RB"), (1, 1, 0, "A", "DT"), (1, 1, 1, "cat", "NN"),
+         (1, 1, 2, "jumped", "VBD")],
+        "doc_id long, sent_id int, pos int, token string, tag string")
+    test = spark.createDataFrame(
+        [(2, 0, 0, "The", "DT"), (2, 0, 1, "bird", "NN"), (2, 0, 2, "talked", "VBD"),
+         (2, 0, 3, "slowly", "RB"), (2, 0, 4, "42", "CD")],
+        "doc_id long, sent_id int, pos int, token string, tag string")
+    plain = {r["pos"]: r["predicted"] for r in LG.backoff_tagger(train, test).collect()}
+    assert plain == {0: "DT", 1: "NN", 2: "NN", 3: "NN", 4: "NN"}
+    staged = {r["pos"]: r["predicted"] for r in LG.backoff_tagger(
+        train, test, affix=2, patterns=[(r"^[0-9]+$", "CD")]).collect()}
+    assert staged == {0: "DT", 1: "NN", 2: "VBD", 3: "RB", 4: "CD"}
+    mapped = {r["pos"]: r["predicted"] for r in LG.backoff_tagger(
+        train, test, tag_map={"VBD": "VERB", "NN": "NOUN"}, default="NOUN").collect()}
+    assert mapped[0] == "DT" and mapped[1] == "NOUN"

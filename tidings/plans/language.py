@@ -54,33 +54,68 @@ def _small_list(df: DataFrame, col: str, limit: int, what: str) -> Column:
 
 
 def tag_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backoff tagger: (previous tag, token) bigram, then token unigram, then ``NN``.
-
-    Each held-out token gets its choice for every possible previous tag by
-    two equi-joins; a left-to-right fold over the sentence then follows the
-    predicted tags.
-    """
+    """Backoff tagger: (previous tag, token) bigram, then token unigram, then ``NN``,
+    learned on four documents in five and applied to the fifth."""
     tok = tagged_tokens(spark, data_dir)
+    return backoff_tagger(tok.where(~F.col("held_out")), tok.where(F.col("held_out")))
+
+
+def backoff_tagger(train: DataFrame, test: DataFrame, affix: int | None = None,
+                   patterns: list[tuple[str, str]] | None = None,
+                   default: str = DEFAULT_TAG, tag_map: dict[str, str] | None = None
+                   ) -> DataFrame:
+    """Tag ``test`` sentences with stages learned from ``train``
+    (``doc_id, sent_id, pos, token, tag``).
+
+    Stages, first match wins: the commonest tag of (previous tag, token),
+    of the token, of the token's last ``affix`` characters (when given), the
+    first matching ``(regex, tag)`` pattern (when given), then ``default``.
+    Ties go to the tag first in code-point order.  ``tag_map`` maps training
+    tags to another tag set first.  Each test token gets its choice for every
+    possible previous tag by equi-joins; a left-to-right fold over each
+    sentence then follows the predicted tags.
+    """
+    if tag_map:
+        mapping = F.create_map(*[x for k, v in tag_map.items() for x in (F.lit(k), F.lit(v))])
+        train = train.withColumn("tag", F.coalesce(F.try_element_at(mapping, F.col("tag")),
+                                                   F.col("tag")))
+    spark = train.sparkSession
     sent = Window.partitionBy("doc_id", "sent_id").orderBy("pos")
-    train = tok.where(~F.col("held_out")).withColumn(
-        "prev", F.coalesce(F.lag("tag").over(sent), F.lit(START)))
+    train = train.withColumn("prev", F.coalesce(F.lag("tag").over(sent), F.lit(START)))
     bigram = _best_tag(train.groupBy("prev", "token", "tag").agg(F.count("*").alias("n")),
                        ["prev", "token"]).withColumnRenamed("best", "by_bigram")
     unigram = _best_tag(train.groupBy("token", "tag").agg(F.count("*").alias("n")),
                         ["token"]).withColumnRenamed("best", "by_unigram")
-    tags = _small_list(train.select("tag").union(spark.range(1).select(
-        F.lit(DEFAULT_TAG).alias("tag"))), "tag", MAX_TAGS, "tags")
-    test = tok.where(F.col("held_out"))
+    fixed = [default] + [t for _, t in (patterns or [])]
+    tags = _small_list(train.select("tag").union(spark.createDataFrame(
+        [(t,) for t in fixed], "tag string")), "tag", MAX_TAGS, "tags")
     options = (test.select("doc_id", "sent_id", "pos", "token",
                            F.explode(F.concat(F.array(F.lit(START)), tags)).alias("prev"))
                .join(bigram, ["prev", "token"], "left")
-               .join(unigram, "token", "left")
-               .withColumn("choice", F.coalesce("by_bigram", "by_unigram", F.lit(DEFAULT_TAG))))
+               .join(unigram, "token", "left"))
+    stages = [F.col("by_bigram"), F.col("by_unigram")]
+    if affix:
+        suffix = F.expr(f"substring(token, -{affix}, {affix})")
+        by_affix = _best_tag(train.where(F.length("token") > affix)
+                             .groupBy(suffix.alias("suffix"), "tag").agg(F.count("*").alias("n")),
+                             ["suffix"]).withColumnRenamed("best", "by_affix")
+        options = options.withColumn("suffix", F.when(F.length("token") > affix, suffix)).join(
+            by_affix, "suffix", "left")
+        stages.append(F.col("by_affix"))
+    if patterns:
+        rule = None
+        for regex, tag in reversed(patterns):
+            rule = F.when(F.col("token").rlike(regex), F.lit(tag)) if rule is None else \
+                F.when(F.col("token").rlike(regex), F.lit(tag)).otherwise(rule)
+        stages.append(rule)
+    options = options.withColumn("choice", F.coalesce(*stages, F.lit(default)))
     per_token = options.groupBy("doc_id", "sent_id", "pos").agg(
         F.map_from_entries(F.collect_list(F.struct("prev", "choice"))).alias("next"))
     rows = test.join(per_token, ["doc_id", "sent_id", "pos"])
-    by_pos = lambda a, b: F.when(a["pos"] < b["pos"], -1).when(a["pos"] > b["pos"], 1) \
-        .otherwise(0)
+
+    def by_pos(a, b):
+        return F.when(a["pos"] < b["pos"], -1).when(a["pos"] > b["pos"], 1).otherwise(0)
+
     sentences = rows.groupBy("doc_id", "sent_id").agg(
         F.array_sort(F.collect_list(F.struct("pos", "token", F.col("tag").alias("gold"),
                                              "next")), by_pos).alias("s"))
