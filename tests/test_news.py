@@ -96,3 +96,17 @@ def test_skipgrams_and_padding(spark):
     assert sorted(tri) == want3
     pad = df.select(padded(F.col("t"), 3).alias("p")).collect()[1]["p"]
     assert pad == ["<s>", "<s>", "x", "</s>", "</s>"]
+
+
+def test_mention_relations_on_made_up_texts(spark):
+    # Made-up texts and names for the test.
+    texts = spark.createDataFrame(
+        [("a1", "Ann Lee met the board of Acme Corp in Old Town today".split()),
+         ("a2", "Acme Corp and Ann Lee".split()),
+         ("a3", ("Ann Lee " + "x " * 12 + "of Acme Corp").split())],
+        "article_id string, t array<string>")
+    names = spark.createDataFrame([("Ann Lee",), ("Acme Corp",), ("Old Town",), ("Acme",)],
+                                  "entry string")
+    got = sorted(tuple(r) for r in N.mention_relations(texts, names).collect())
+    assert got == [("a1", 0, "Ann Lee", "met the board of", "Acme Corp"),
+                   ("a1", 6, "Acme Corp", "in", "Old Town")]

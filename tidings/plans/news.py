@@ -3,7 +3,7 @@ corpus statistics built on its tokens."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.hashing import h
@@ -221,13 +221,23 @@ MAX_GAZETTEER = 1_000_000
 
 def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-overlapping, longest-first mentions of gazetteer names in article texts."""
-    names = (_word_list(spark, data_dir, "gazetteer")
-             .select(F.col("entry").alias("entity"))
+    texts = news_corpus(spark, data_dir).select(
+        "article_id", F.filter(F.split("text", r"\s+"), lambda t: t != "").alias("t"))
+    return find_mentions(texts, _word_list(spark, data_dir, "gazetteer"))
+
+
+def find_mentions(texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Mentions ``(article_id, start, entity)`` of gazetteer names in token arrays ``t``.
+
+    At each position, left to right, the longest name starting there is a
+    mention and the scan resumes after it.  Candidate n-grams (up to the
+    longest name) are matched by a join; the left-to-right choice is a fold
+    over each article's candidates.
+    """
+    names = (gazetteer.select(F.col("entry").alias("entity"))
              .withColumn("len", F.size(F.split("entity", " ", -1)))
              .where(F.col("entity") != "").distinct())
     max_len = names.select(F.max("len")).scalar()
-    texts = news_corpus(spark, data_dir).select(
-        "article_id", F.filter(F.split("text", r"\s+"), lambda t: t != "").alias("t"))
     texts = texts.withColumn("_maxlen", max_len)
     cands = texts.select("article_id", F.explode(F.flatten(F.transform(
         F.sequence(F.lit(1), F.coalesce(F.col("_maxlen"), F.lit(0))),
@@ -460,3 +470,46 @@ SELECT w1, w2, nii AS count, nii / nxx AS raw_freq, (nii - eii) / sqrt(nii + 1e-
        2 * nii / (nix + nxi) AS dice
 FROM s
 """
+
+
+# Words between two names that state a relation between them.
+RELATION_PATTERN = r"^(.* )?(in|of|at|from|for|with)( .*)?$"
+MAX_RELATION_GAP = 10
+
+
+def entity_relations(spark: SparkSession, data_dir: str, pattern: str = RELATION_PATTERN,
+                     max_gap: int = MAX_RELATION_GAP) -> DataFrame:
+    """Related name pairs in the articles' lead paragraphs (see :func:`mention_relations`)."""
+    leads = N.latest_copy(_articles(spark, data_dir)).select(
+        F.col("_id").alias("article_id"),
+        F.filter(F.split(F.coalesce("lead_paragraph", F.lit("")), r"\s+"),
+                 lambda t: t != "").alias("t"))
+    return mention_relations(leads, _word_list(spark, data_dir, "gazetteer"), pattern, max_gap)
+
+
+def mention_relations(texts: DataFrame, gazetteer: DataFrame, pattern: str = RELATION_PATTERN,
+                      max_gap: int = MAX_RELATION_GAP) -> DataFrame:
+    """Pairs of consecutive name mentions of a text (``article_id``, tokens ``t``)
+    whose in-between words (at most ``max_gap``, joined by single spaces)
+    match ``pattern``.
+
+    Mentions are found as in :func:`find_mentions`; consecutive pairs come
+    from ``lead`` over each text's mentions (a small window per text), and
+    the gap words are sliced from the text's tokens.
+    """
+    texts = texts.persist()
+    mentions = find_mentions(texts, gazetteer).withColumn(
+        "len", F.size(F.split("entity", " ")))
+    order = Window.partitionBy("article_id").orderBy("start")
+    pairs = (mentions
+             .withColumn("next_start", F.lead("start").over(order))
+             .withColumn("next_entity", F.lead("entity").over(order))
+             .where(F.col("next_start").isNotNull())
+             .withColumn("gap_from", F.col("start") + F.col("len"))
+             .withColumn("gap", F.col("next_start") - F.col("gap_from"))
+             .where(F.col("gap").between(0, max_gap)))
+    joined = pairs.join(texts, "article_id").withColumn(
+        "between", F.array_join(F.slice("t", F.col("gap_from") + 1, F.col("gap")), " "))
+    return joined.where(F.col("between").rlike(pattern)).select(
+        "article_id", F.col("start").cast("int").alias("start"),
+        F.col("entity").alias("subject"), "between", F.col("next_entity").alias("object"))
