@@ -110,3 +110,27 @@ def test_mention_relations_on_made_up_texts(spark):
     got = sorted(tuple(r) for r in N.mention_relations(texts, names).collect())
     assert got == [("a1", 0, "Ann Lee", "met the board of", "Acme Corp"),
                    ("a1", 6, "Acme Corp", "in", "Old Town")]
+
+
+def test_entity_mentions_match_reference(spark, sf001):
+    import duckdb
+
+    names = {r[0] for r in duckdb.sql(
+        f"SELECT entry FROM '{sf001}/word_lists.parquet' WHERE list_name = 'gazetteer' "
+        f"AND entry <> ''").fetchall()}
+    longest = max(len(n.split(" ")) for n in names)
+    want = set()
+    for r in N.news_corpus(spark, sf001).collect():
+        toks = r["text"].split()
+        i = 0
+        while i < len(toks):
+            hit = next((n for n in range(longest, 0, -1)
+                        if i + n <= len(toks) and " ".join(toks[i:i + n]) in names), None)
+            if hit:
+                want.add((r["article_id"], i, " ".join(toks[i:i + hit])))
+                i += hit
+            else:
+                i += 1
+    got = {(r["article_id"], r["start"], r["entity"])
+           for r in N.entity_mentions(spark, sf001).collect()}
+    assert got == want and got
