@@ -7,6 +7,7 @@ ORACLES = [
     (posts.hashed_term_features, posts.HASHED_TERM_FEATURES_SQL),
     (posts.predict_topics, posts.PREDICT_TOPICS_SQL),
     (posts.load_latest_model, posts.LOAD_LATEST_MODEL_SQL),
+    (posts.frequency_spectrum, posts.FREQUENCY_SPECTRUM_SQL),
     (posts.filter_bbox, posts.FILTER_BBOX_SQL),
     (posts.flatten_posts, posts.FLATTEN_POSTS_SQL),
     (posts.term_frequencies, posts.TERM_FREQUENCIES_SQL),

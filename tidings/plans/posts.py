@@ -145,6 +145,13 @@ def vocabulary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         (-F.sum(share * F.log2(share))).alias("entropy"))
 
 
+def frequency_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of counts per language: how many word types occur exactly ``r`` times."""
+    counts = _lang_tokens(spark, data_dir).groupBy("lang", "token").agg(
+        F.count("*").alias("r"))
+    return counts.groupBy("lang", "r").agg(F.count("*").alias("types"))
+
+
 def prepare_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sentiment score per word, with derived -ly adverbs."""
     return S.prepare_lexicon(read_table(spark, data_dir, "lexicon"))
@@ -277,6 +284,14 @@ SELECT lang, token, CAST(n AS BIGINT) AS count, n / sum(n) OVER (PARTITION BY la
 FROM c
 """
 
+FREQUENCY_SPECTRUM_SQL = r"""
+WITH p AS (SELECT DISTINCT id, lang, text FROM raw_posts
+           WHERE text IS NOT NULL AND lang IS NOT NULL),
+tok AS (SELECT lang, unnest(regexp_split_to_array(lower(text), '\s+')) AS token FROM p),
+c AS (SELECT lang, token, count(*) AS r FROM tok WHERE token <> '' GROUP BY 1, 2)
+SELECT lang, r, count(*) AS types FROM c GROUP BY 1, 2
+"""
+
 VOCABULARY_PROFILE_SQL = r"""
 WITH p AS (SELECT DISTINCT id, lang, text FROM raw_posts
            WHERE text IS NOT NULL AND lang IS NOT NULL),
