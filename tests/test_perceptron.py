@@ -105,3 +105,16 @@ def test_models_save_and_load(spark, sf001, tmp_path, fmt):
     reset = load_models(spark, bare, history=True, fmt=fmt).collect()[0]
     assert reset["w"] == orig["w"] and set(reset["u_avg"]) == {0.0}
     assert reset["count_avg"] == 1.0
+
+
+def test_single_step_matches_the_trainer(spark):
+    ex = _trace_examples(spark)
+    models = PT.zero_models(ex, width=2).select("model_key", "w", "b")
+    state = models
+    for n in (1, 2, 3):
+        state = PT.perceptron_step(state, ex.where(F.col("n") == n), "n").select(
+            "model_key", "w", "b")
+    stepped = state.collect()[0]
+    trained = PT.final_state(PT.train(ex, PT.zero_models(ex, width=2), 1, False,
+                                      width=2)).collect()[0]
+    assert list(stepped["w"]) == list(trained["w"]) and stepped["b"] == trained["b"]

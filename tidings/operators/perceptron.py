@@ -203,3 +203,33 @@ def fit_mixed(examples: DataFrame, init: DataFrame, epochs: int, shards: int,
         model = mix_shards(trained).checkpoint(eager=True)
     base.unpersist()
     return model
+
+
+def perceptron_step(models: DataFrame, examples: DataFrame, order_col: str) -> DataFrame:
+    """One mistake-driven update per model from its first example by ``order_col``.
+
+    ``models``: ``model_key, w, b``; ``examples``: ``model_key, idx, val, y``.
+    The update is JVM-side: the first example is picked with ``min_by``, the
+    score is a fold over its sparse features, and a mistake adds ``y x`` to
+    ``w`` with ``transform`` and ``y`` to ``b``.  Models without an example
+    are returned unchanged.
+    """
+    first = examples.groupBy("model_key").agg(
+        F.min_by(F.struct("idx", "val", "y"), order_col).alias("e"))
+    joined = models.join(first, "model_key", "left")
+    e = F.col("e")
+    score = F.aggregate(F.arrays_zip(e["idx"], e["val"]), F.col("b"),
+                        lambda acc, z: acc + F.col("w")[z["idx"]] * z["val"])
+    mistake = F.coalesce(e["y"] * score <= 0, F.lit(False))
+    y = e["y"].cast("double")
+    def add(x, j):
+        at = F.array_position(e["idx"], j).cast("int")
+        return x + F.when(at > 0, y * F.element_at(e["val"], at)).otherwise(0.0)
+
+    # The mistake flag is fixed first, so that no output column sees an updated w.
+    staged = joined.withColumn("_mistake", mistake)
+    flag = F.col("_mistake")
+    return staged.select(
+        "model_key", F.when(flag, F.transform("w", add)).otherwise(F.col("w")).alias("w"),
+        F.when(flag, F.col("b") + y).otherwise(F.col("b")).alias("b"),
+        flag.alias("mistake"))
