@@ -253,3 +253,12 @@ def test_backoff_affix_pattern_and_tag_map_stages(spark):
     mapped = {r["pos"]: r["predicted"] for r in LG.backoff_tagger(
         train, test, tag_map={"VBD": "VERB", "NN": "NOUN"}, default="NOUN").collect()}
     assert mapped[0] == "DT" and mapped[1] == "NOUN"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_phrase_counts_match_sql(spark, data_root, scale):
+    from conftest import assert_same_rows, duckdb_views
+
+    folder = f"{data_root}/{scale}"
+    assert_same_rows(LG.phrase_counts(spark, folder), duckdb_views(folder),
+                     LG.PHRASE_COUNTS_SQL)

@@ -584,3 +584,21 @@ def agreement_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
                     (ao_m - ae_m) / (1 - ae_m) if ae_m != 1 else None, None))
     return spark.createDataFrame(out, "coder_a string, coder_b string, items int, ao double, "
                                       "s double, kappa double, pi double")
+
+# Reference SQL (DuckDB) of the noun-phrase chunk counts.
+PHRASE_COUNTS_SQL = r"""
+WITH t AS (SELECT DISTINCT ON (doc_id, sent_id, pos) * FROM tagged_tokens),
+s AS (SELECT doc_id, sent_id,
+             list(struct_pack(pos := pos, token := token, tag := tag) ORDER BY pos) AS s
+      FROM t GROUP BY 1, 2),
+c AS (SELECT s, array_to_string(list_transform(range(1, len(s) + 1), lambda i:
+             CASE WHEN s[i].tag = 'DT' THEN 'D' WHEN s[i].tag = 'JJ' THEN 'J'
+                  WHEN s[i].tag IN ('NN', 'NNS', 'NNP') THEN 'N' ELSE 'x' END
+             || lpad(CAST(i - 1 AS VARCHAR), 5, '0')), '') AS codes FROM s),
+k AS (SELECT s, unnest(regexp_extract_all(codes, '(?:D\d{5})?(?:J\d{5})*(?:N\d{5})+'))
+             AS chunk FROM c),
+w AS (SELECT array_to_string(list_transform(
+             list_filter(regexp_extract_all(chunk, '[DJN]\d{5}'), lambda x: x[1] <> 'D'),
+             lambda x: lower(s[CAST(x[2:] AS INTEGER) + 1].token)), ' ') AS phrase FROM k)
+SELECT phrase, count(*) AS count FROM w GROUP BY 1
+"""
