@@ -602,3 +602,32 @@ w AS (SELECT array_to_string(list_transform(
              lambda x: lower(s[CAST(x[2:] AS INTEGER) + 1].token)), ' ') AS phrase FROM k)
 SELECT phrase, count(*) AS count FROM w GROUP BY 1
 """
+
+# Reference SQL (DuckDB) of sentence BLEU.
+BLEU_SCORES_SQL = r"""
+WITH p AS (SELECT pair_id, target AS r, hypothesis AS h FROM sentence_pairs
+           WHERE hypothesis IS NOT NULL),
+o AS (SELECT * FROM (VALUES (1), (2), (3), (4)) v(n)),
+hg AS (SELECT pair_id, n, array_to_string(h[i:i + n - 1], chr(1)) AS g
+       FROM p, o, LATERAL (SELECT unnest(generate_series(1, len(h) - n + 1)) AS i)
+       WHERE len(h) >= n),
+rg AS (SELECT pair_id, n, array_to_string(r[i:i + n - 1], chr(1)) AS g
+       FROM p, o, LATERAL (SELECT unnest(generate_series(1, len(r) - n + 1)) AS i)
+       WHERE len(r) >= n),
+hc AS (SELECT pair_id, n, g, count(*) AS c FROM hg GROUP BY ALL),
+rc AS (SELECT pair_id, n, g, count(*) AS c FROM rg GROUP BY ALL),
+clip AS (SELECT hc.pair_id, hc.n, sum(least(hc.c, coalesce(rc.c, 0))) AS m, sum(hc.c) AS tot
+         FROM hc LEFT JOIN rc USING (pair_id, n, g) GROUP BY ALL),
+pn AS (SELECT p.pair_id, o.n, coalesce(clip.m / clip.tot, 0.0) AS pn
+       FROM p, o LEFT JOIN clip ON clip.pair_id = p.pair_id AND clip.n = o.n),
+w AS (SELECT pair_id, max(pn) FILTER (WHERE n = 1) AS p1, max(pn) FILTER (WHERE n = 2) AS p2,
+             max(pn) FILTER (WHERE n = 3) AS p3, max(pn) FILTER (WHERE n = 4) AS p4
+      FROM pn GROUP BY 1),
+b AS (SELECT w.*, CASE WHEN len(h) = 0 THEN 0.0 WHEN len(h) > len(r) THEN 1.0
+                       ELSE exp(1 - len(r) / len(h)) END AS bp
+      FROM w JOIN p USING (pair_id))
+SELECT pair_id, p1, p2, p3, p4, bp,
+       CASE WHEN least(p1, p2, p3, p4) = 0 THEN 0.0
+            ELSE bp * exp(0.25 * (ln(p1) + ln(p2) + ln(p3) + ln(p4))) END AS bleu
+FROM b
+"""
