@@ -631,3 +631,31 @@ SELECT pair_id, p1, p2, p3, p4, bp,
             ELSE bp * exp(0.25 * (ln(p1) + ln(p2) + ln(p3) + ln(p4))) END AS bleu
 FROM b
 """
+
+# Reference SQL (DuckDB) of the coder agreement summary.
+ANNOTATOR_AGREEMENT_SQL = r"""
+WITH a AS (SELECT DISTINCT ON (coder, item) coder, item, label FROM annotations),
+pr AS (SELECT x.coder AS ca, y.coder AS cb, x.label AS la, y.label AS lb
+       FROM a x JOIN a y ON x.item = y.item AND x.coder < y.coder),
+n AS (SELECT ca, cb, count(*)::DOUBLE AS n, avg(CASE WHEN la = lb THEN 1.0 ELSE 0.0 END) AS ao
+      FROM pr GROUP BY 1, 2),
+l1 AS (SELECT ca, cb, la AS label, count(*) AS c FROM pr GROUP BY ALL),
+l2 AS (SELECT ca, cb, lb AS label, count(*) AS c FROM pr GROUP BY ALL),
+lab AS (SELECT coalesce(l1.ca, l2.ca) AS ca, coalesce(l1.cb, l2.cb) AS cb,
+               coalesce(l1.c, 0) AS x, coalesce(l2.c, 0) AS y
+        FROM l1 FULL JOIN l2 ON l1.ca = l2.ca AND l1.cb = l2.cb AND l1.label = l2.label),
+ae AS (SELECT lab.ca, lab.cb, sum(x * y / (n.n * n.n)) AS aek,
+              sum(power((x + y) / (2.0 * n.n), 2)) AS aep
+       FROM lab JOIN n ON lab.ca = n.ca AND lab.cb = n.cb GROUP BY 1, 2),
+k AS (SELECT n.ao, (n.ao - aek) / (1 - aek) AS kappa, (n.ao - aep) / (1 - aep) AS pi
+      FROM n JOIN ae ON n.ca = ae.ca AND n.cb = ae.cb),
+im AS (SELECT item, label, count(*) AS c FROM a GROUP BY ALL),
+it AS (SELECT item, sum(c) AS m, sum(c * c) AS sq FROM im GROUP BY 1 HAVING sum(c) >= 2),
+nl AS (SELECT label, count(*) AS nl FROM a WHERE item IN (SELECT item FROM it) GROUP BY 1),
+al AS (SELECT sum(m)::DOUBLE AS n, sum((m * m - sq) / (m - 1.0)) AS dosum FROM it),
+ns AS (SELECT sum(nl * nl)::DOUBLE AS nsq FROM nl)
+SELECT (SELECT avg(ao) FROM k) AS ao, (SELECT avg(kappa) FROM k) AS kappa,
+       (SELECT avg(pi) FROM k) AS pi,
+       1 - (al.dosum / al.n) / ((al.n * al.n - ns.nsq) / (al.n * (al.n - 1))) AS alpha
+FROM al, ns
+"""
