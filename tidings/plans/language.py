@@ -659,3 +659,27 @@ SELECT (SELECT avg(ao) FROM k) AS ao, (SELECT avg(kappa) FROM k) AS kappa,
        1 - (al.dosum / al.n) / ((al.n * al.n - ns.nsq) / (al.n * (al.n - 1))) AS alpha
 FROM al, ns
 """
+
+
+def _ibm1_sql(iterations: int = IBM1_ITERATIONS) -> str:
+    """Reference SQL (DuckDB) of IBM Model 1, with the EM iterations unrolled."""
+    steps = []
+    for k in range(1, iterations + 1):
+        steps.append(f"""
+j{k} AS (SELECT l.pair_id, l.fpos, l.e, l.f, t.t FROM links l JOIN t{k - 1} t USING (e, f)),
+z{k} AS (SELECT pair_id, fpos, sum(t) AS z FROM j{k} GROUP BY 1, 2),
+c{k} AS (SELECT e, f, sum(t / z) AS c FROM j{k} JOIN z{k} USING (pair_id, fpos) GROUP BY 1, 2),
+t{k} AS (SELECT e, f, c / sum(c) OVER (PARTITION BY e) AS t FROM c{k})""")
+    return f"""
+WITH links AS (
+  SELECT pair_id, fpos, f, unnest(src) AS e FROM (
+    SELECT pair_id, list_prepend('{NULL_WORD}', source) AS src,
+           unnest(target) AS f, unnest(range(len(target))) AS fpos
+    FROM sentence_pairs)),
+t0 AS (SELECT DISTINCT e, f, 1.0 / (SELECT count(DISTINCT f) FROM links) AS t FROM links),
+{",".join(steps)}
+SELECT e AS source_word, f AS target_word, t AS prob FROM t{iterations}
+"""
+
+
+WORD_ALIGNMENT_IBM1_SQL = _ibm1_sql()
