@@ -288,3 +288,11 @@ def test_ibm1_matches_sql(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
     assert_same_rows(LG.word_alignment_ibm1(spark, folder), duckdb_views(folder),
                      LG.WORD_ALIGNMENT_IBM1_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_tagger_matches_sql(spark, data_root, scale):
+    from conftest import assert_same_rows, duckdb_views
+
+    folder = f"{data_root}/{scale}"
+    assert_same_rows(LG.tag_corpus(spark, folder), duckdb_views(folder), LG.TAG_CORPUS_SQL)

@@ -683,3 +683,33 @@ SELECT e AS source_word, f AS target_word, t AS prob FROM t{iterations}
 
 
 WORD_ALIGNMENT_IBM1_SQL = _ibm1_sql()
+
+# Reference SQL (DuckDB) of the backoff tagger: a recursive walk along each sentence.
+TAG_CORPUS_SQL = r"""
+WITH RECURSIVE
+t AS (SELECT DISTINCT ON (doc_id, sent_id, pos) doc_id, sent_id, pos, token, tag,
+             ('0x' || substr(md5('tag:' || doc_id), 1, 8))::BIGINT % 5 = 0 AS held_out
+      FROM tagged_tokens),
+tr AS (SELECT *, coalesce(lag(tag) OVER (PARTITION BY doc_id, sent_id ORDER BY pos), '')
+                 AS prev FROM t WHERE NOT held_out),
+bc AS (SELECT prev, token, tag, count(*) AS n FROM tr GROUP BY ALL),
+bi AS (SELECT prev, token, arg_min(tag, (-n, tag)) AS best FROM bc GROUP BY 1, 2),
+uc AS (SELECT token, tag, count(*) AS n FROM tr GROUP BY ALL),
+un AS (SELECT token, arg_min(tag, (-n, tag)) AS best FROM uc GROUP BY 1),
+te AS (SELECT doc_id, sent_id, pos, token, tag AS gold,
+              row_number() OVER (PARTITION BY doc_id, sent_id ORDER BY pos) AS k
+       FROM t WHERE held_out),
+walk(doc_id, sent_id, k, pos, token, gold, predicted) AS (
+  SELECT te.doc_id, te.sent_id, te.k, te.pos, te.token, te.gold,
+         coalesce(bi.best, un.best, 'NN')
+  FROM te LEFT JOIN bi ON bi.prev = '' AND bi.token = te.token
+          LEFT JOIN un ON un.token = te.token
+  WHERE te.k = 1
+  UNION ALL
+  SELECT te.doc_id, te.sent_id, te.k, te.pos, te.token, te.gold,
+         coalesce(bi.best, un.best, 'NN')
+  FROM walk w JOIN te ON te.doc_id = w.doc_id AND te.sent_id = w.sent_id AND te.k = w.k + 1
+          LEFT JOIN bi ON bi.prev = w.predicted AND bi.token = te.token
+          LEFT JOIN un ON un.token = te.token)
+SELECT doc_id, sent_id, pos, token, gold, predicted FROM walk
+"""
