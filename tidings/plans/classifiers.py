@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tidings.operators import labels as L
 from tidings.operators import metrics as M
 from tidings.operators import perceptron as PT
-from tidings.operators import presence as PR
 from tidings.operators.features import with_ml_features
 from tidings.operators.scoring import linear_score
 from tidings.plans import perceptron as P
