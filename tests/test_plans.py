@@ -25,3 +25,15 @@ def test_feed_ranking_is_partitioned_and_limited(spark, sf001):
     assert "WindowGroupLimit" in plan
     page = _plan(FD.serve_page(FD.retain_latest(rows).drop("rank")))
     assert "EvalPython" not in page
+
+
+def test_head_rows_and_union(spark):
+    from tidings.operators.ranking import head_rows, union_examples
+
+    a = spark.createDataFrame([(3, "c"), (1, "a")], "id int, v string")
+    b = spark.createDataFrame([("a", 1)], "v string, id int")
+    both = union_examples(a, b)
+    assert sorted(r["id"] for r in both.collect()) == [1, 1, 3]
+    assert [r["id"] for r in head_rows(both, 2).collect()] == [1, 1]
+    assert "TakeOrderedAndProject" in head_rows(both, 2)._jdf.queryExecution() \
+        .executedPlan().toString()

@@ -67,3 +67,16 @@ def competition_rank(df: DataFrame, keys: list[str], value: str,
     hist = hist.withColumn(name, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int")
                            ).drop("_n")
     return df.join(hist, [*keys, value])
+
+
+def head_rows(df: DataFrame, n: int = 5, order_col: str = "id") -> DataFrame:
+    """The first ``n`` rows by ``order_col`` (a preview; Spark plans it as a top-n)."""
+    return df.orderBy(order_col).limit(n)
+
+
+def union_examples(*dfs: DataFrame) -> DataFrame:
+    """Bag union by column name; duplicates stay."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out
