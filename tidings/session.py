@@ -77,8 +77,7 @@ def ship_package(spark: SparkSession) -> None:
     import shutil
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
+    target = tempfile.mkdtemp(prefix="tidings-pyfiles-")
     archive = shutil.make_archive(os.path.join(target, "tidings"), "zip",
                                   root_dir=os.path.dirname(pkg_dir), base_dir="tidings")
     sc.addPyFile(archive)
