@@ -137,6 +137,20 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repea
     return placed.select("doc_id", "source", "size", "source_size", "target", "start"), stream
 
 
+def keep_mixed(docs: DataFrame) -> DataFrame:
+    """The documents that the mix takes words of, with all their columns.
+
+    ``taken`` is the number of words, repeats counted, and ``first_slot`` the
+    document's first place in the stream.  Rows that share a ``doc_id`` count
+    as one document here.
+    """
+    taken = (mix_sources(docs)[1].groupBy(F.col("doc_id").alias("id_"))
+             .agg(F.sum(F.expr("to_word - from_word")).alias("taken_"), F.min("slot").alias("slot_")).hint("shuffle_hash"))
+    own = [c for c in docs.columns if c not in ("taken", "first_slot")]
+    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("id_")))
+            .select(*own, F.col("taken_").alias("taken"), F.col("slot_").alias("first_slot")))
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the 5:2:1 mix of all sources takes."""
     documents, stream = mix_sources(read_table(spark, data_dir, "documents"))
