@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tidings.llm.common import connected_components, prepare_workers, saved
-from tidings.llm.meeting import link_close, split_large_groups
+from tidings.llm.meeting import link_close
 from tidings.sources.tables import read_table
 
 SEED = 42
@@ -115,8 +115,7 @@ def near_copy_groups(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """
     hashed = saved(fingerprints(docs, shingle), "fingerprints")
     distinct = saved(hashed.groupBy("value").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    members = at_anchors(distinct.select("value"))
-    links = link_close(split_large_groups(members, members.where("home")), MAX_BITS)
+    links = link_close(at_anchors(distinct.select("value")), MAX_BITS)
     groups = connected_components(links)
     placed = (distinct.join(groups, distinct["value"] == groups["node"], "left")
               .select("value", "first", F.coalesce("component", "value").alias("component")))
