@@ -38,21 +38,13 @@ def spanning_links(values: np.ndarray, starts: np.ndarray, max_bits: int,
     ``starts`` are the positions whose neighbours are looked up; ``accept``
     may reject a pair of positions.  At most ``len(values) - 1`` links result.
     """
-    root = list(range(len(values)))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
+    group = np.arange(len(values))
     links = []
     for i in starts.tolist():
-        near = np.flatnonzero(np.bitwise_count(values ^ values[i]) <= max_bits)
+        near = np.flatnonzero((np.bitwise_count(values ^ values[i]) <= max_bits) & (group != group[i]))
         for j in near.tolist():
-            a, b = find(i), find(j)
-            if a != b and (accept is None or accept(i, j)):
-                root[a] = b
+            if group[i] != group[j] and (accept is None or accept(i, j)):
+                group[group == group[j]] = group[i]
                 links.append((i, j))
     return links
 
