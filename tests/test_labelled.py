@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows, duckdb_views
+from comparing import assert_same_rows, duckdb_views
 from tidings.plans import labelled as L
 
 ORACLES = [

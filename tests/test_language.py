@@ -217,7 +217,7 @@ def test_agreement_matches_reference(spark, sf001):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_overlap_matches_sql(spark, data_root, scale):
-    from conftest import assert_same_rows, duckdb_views
+    from comparing import assert_same_rows, duckdb_views
 
     folder = f"{data_root}/{scale}"
     assert_same_rows(LG.overlap_match(spark, folder), duckdb_views(folder),
@@ -257,7 +257,7 @@ def test_backoff_affix_pattern_and_tag_map_stages(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_phrase_counts_match_sql(spark, data_root, scale):
-    from conftest import assert_same_rows, duckdb_views
+    from comparing import assert_same_rows, duckdb_views
 
     folder = f"{data_root}/{scale}"
     assert_same_rows(LG.phrase_counts(spark, folder), duckdb_views(folder),
@@ -266,7 +266,7 @@ def test_phrase_counts_match_sql(spark, data_root, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_bleu_matches_sql(spark, data_root, scale):
-    from conftest import assert_same_rows, duckdb_views
+    from comparing import assert_same_rows, duckdb_views
 
     folder = f"{data_root}/{scale}"
     assert_same_rows(LG.bleu_scores(spark, folder), duckdb_views(folder), LG.BLEU_SCORES_SQL)
@@ -274,7 +274,7 @@ def test_bleu_matches_sql(spark, data_root, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_agreement_matches_sql(spark, data_root, scale):
-    from conftest import assert_same_rows, duckdb_views
+    from comparing import assert_same_rows, duckdb_views
 
     folder = f"{data_root}/{scale}"
     assert_same_rows(LG.annotator_agreement(spark, folder), duckdb_views(folder),
@@ -283,7 +283,7 @@ def test_agreement_matches_sql(spark, data_root, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_ibm1_matches_sql(spark, data_root, scale):
-    from conftest import assert_same_rows, duckdb_views
+    from comparing import assert_same_rows, duckdb_views
 
     folder = f"{data_root}/{scale}"
     assert_same_rows(LG.word_alignment_ibm1(spark, folder), duckdb_views(folder),
@@ -292,7 +292,7 @@ def test_ibm1_matches_sql(spark, data_root, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_tagger_matches_sql(spark, data_root, scale):
-    from conftest import assert_same_rows, duckdb_views
+    from comparing import assert_same_rows, duckdb_views
 
     folder = f"{data_root}/{scale}"
     assert_same_rows(LG.tag_corpus(spark, folder), duckdb_views(folder), LG.TAG_CORPUS_SQL)

@@ -140,7 +140,7 @@ def test_mixture_clusters_after_projection(spark, sf001):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_kneser_ney_matches_sql(spark, data_root, scale):
-    from conftest import assert_same_rows, duckdb_views
+    from comparing import assert_same_rows, duckdb_views
 
     folder = f"{data_root}/{scale}"
     assert_same_rows(NM.trigram_kneser_ney(spark, folder), duckdb_views(folder),
