@@ -54,7 +54,8 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     """Label every node of an undirected graph with the smallest node it reaches.
 
     ``links`` has two columns ``a`` and ``b`` of one orderable type.  Returns
-    ``node`` and ``component`` for nodes that have a link to another node.
+    ``node`` and ``component`` for every linked node but the smallest of each
+    component, which is its own label.
     Each round sends every node's neighbours to the smallest of them (large
     star, then small star), so long chains shrink in logarithmically many
     rounds and no neighbour list is ever gathered.  A hub only adds rows to
