@@ -76,8 +76,6 @@ def _longest(w: str, suffixes):
 def stem(word: str) -> str:
     """Stem one lower-case word."""
     w = word
-    if len(w) <= 2:
-        return w
     # Step 1a
     if w.endswith("sses"):
         w = w[:-2]

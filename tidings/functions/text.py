@@ -1,9 +1,13 @@
-"""Tokenizers and text cleaning as column expressions (JVM-side, no UDFs)."""
+"""Tokenizers and text cleaning as column expressions (JVM-side but for HTML entities)."""
 
 from __future__ import annotations
 
+import html
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Characters the sentiment tokenizer splits off words, one token each.
 PUNCTUATION = ".,;:!?()[]{}`'\"@#$^&*+-|=~_"
@@ -34,6 +38,11 @@ def collapse_spaces(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"\s+", " "))
 
 
+def strip_space(text: Column) -> Column:
+    """Remove white space of every kind from both ends."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def replace_non_ascii(text: Column, repl: str = "?") -> Column:
     """Replace every non-ASCII character (code point) with ``repl``."""
     return F.regexp_replace(text, r"[^\x00-\x7F]", repl)
@@ -67,31 +76,45 @@ def regexp_tokens(text: Column | str, pattern: str, gaps: bool = False) -> Colum
     return F.regexp_extract_all(c, F.lit(f"({pattern})"), 1)
 
 
-# Contractions the Treebank convention splits off a word, as (pattern, replacement).
-_TREEBANK_RULES = [
-    (r'^"', "`` "), (r'(\s)"', "$1`` "),
-    (r"([,;:@#$%&])", " $1 "), (r"([?!])", " $1 "), (r"([\]\[(){}<>])", " $1 "),
-    (r"--", " -- "), (r'"', " '' "),
-    (r"([^.])\.(\s*)$", "$1 .$2"),
-    (r"(?i)([^' ])('[sdm]|'ll|'re|'ve|n't)\b", "$1 $2"),
-]
+# Treebank tokens that may begin inside a run of other characters.
+_TREEBANK_MARKS = "|".join([
+    "``|''",                                              # quotes
+    r"\.{3}|--",                                          # ellipses and dashes
+    r"[?!;@#$%&\[\](){}<>]|[,:](?!\d)",                   # not as in 3,000 or 10:30
+    r"\.(?=(?:''|[\s)\]}>])*+$)",                         # the period that ends the text
+    r"(?i:n't|'(?:s|d|m|ll|re|ve))(?![\p{L}\p{Nd}])",     # clitics
+    r"'(?=\s|$|[?!;@#$%&\[\](){}<>]|[,:](?!\d))",         # as in "the dogs' owner"
+    r"(?i:(?<=\bcan)not|(?<=\b(?:gon|wan))na|(?<=\bgot)ta|(?<=\b(?:gim|lem))me)\b",
+])
 
 
 def treebank_tokens(text: Column | str) -> Column:
-    """Treebank-style tokens: punctuation split off, a sentence-final period split
-    off, double quotes as ``` `` ``` and ``''``, and clitics (``n't``, ``'s``,
-    ``'re``, ``'ve``, ``'ll``, ``'d``, ``'m``) as tokens of their own."""
+    """Treebank-style tokens: punctuation split off, a text-final period split off,
+    double quotes as ``` `` ``` and ``''``, and clitics (``n't``, ``'s``, ``'re``,
+    ``'ve``, ``'ll``, ``'d``, ``'m``) and the halves of ``cannot``, ``gonna`` and the
+    like as tokens of their own.  Numbers keep their inner commas and colons,
+    abbreviations their periods."""
     c = F.col(text) if isinstance(text, str) else text
-    for pattern, repl in _TREEBANK_RULES:
-        c = F.regexp_replace(c, pattern, repl)
-    return whitespace_tokens(c, lower=False)
+    opened = F.regexp_replace(c, r'(?<![^\s(\[{<])"', "``")
+    quoted = F.regexp_replace(opened, '"', "''")
+    word = rf"(?:(?!{_TREEBANK_MARKS})\S)++"
+    return F.regexp_extract_all(quoted, F.lit(f"(?U)({_TREEBANK_MARKS}|{word})"), 1)
+
+
+@F.pandas_udf(StringType())
+def decode_entities(texts: pd.Series) -> pd.Series:
+    """Replace HTML entities by their characters."""
+    return texts.map(html.unescape, na_action="ignore")
 
 
 # Social-text token classes, tried in this order.
 _SOCIAL = "|".join([
     r"https?://\S+",                       # links
-    r"[<>]?[:;=8][\-o*']?[)\](\[dDpP/:}{@|\\]",  # ASCII faces
+    # Faces: up to four characters between white space that start or end with eyes.
+    r"(?<!\S)[:;=][^\s\p{L}\p{Nd}]{0,2}[^\s\p{Nd}](?!\S)",
+    r"(?<!\S)[^\s\p{L}\p{Nd}]{1,3}[:;=](?!\S)",
     r"<3",                                  # heart
+    r"\d+(?:\.\d+)+",                       # numbers like 3.88
     r"@\w+",                              # mentions
     r"#\w+",                              # hashtags
     r"[\p{L}\p{Nd}_]+(?:['\-][\p{L}\p{Nd}_]+)*",  # words, with inner ' and -
@@ -104,19 +127,25 @@ def social_tokens(text: Column | str, strip_handles: bool = False,
                   reduce_len: bool = False) -> Column:
     """Tokens of social text: links, faces, mentions and hashtags stay whole.
 
+    HTML entities are decoded first, in Python workers that can import this package.
     ``reduce_len`` cuts runs of one character to three; ``strip_handles``
     drops mentions.
     """
     c = F.col(text) if isinstance(text, str) else text
+    c = decode_entities(c)
     if reduce_len:
         c = F.regexp_replace(c, r"(.)\1{3,}", "$1$1$1")
-    toks = F.regexp_extract_all(c, F.lit(f"({_SOCIAL})"), 1)
+    toks = F.regexp_extract_all(c, F.lit(f"(?U)({_SOCIAL})"), 1)
     if strip_handles:
         toks = F.filter(toks, lambda t: ~t.startswith("@"))
     return toks
 
 
+# Words, amounts of dollars, or whatever else stands between white space.
+WORD_OR_AMOUNT = r"(?U)[\p{L}\p{Nd}_]+|\$[\d.]+|\S+"
+
 TOKENIZERS = {
+    "regexp": lambda c: regexp_tokens(c, WORD_OR_AMOUNT),
     "whitespace": lambda c: whitespace_tokens(c, lower=False),
     "word_punct": word_punct_tokens,
     "treebank": treebank_tokens,

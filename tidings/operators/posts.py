@@ -40,7 +40,7 @@ def bbox_centroid(ring: Column) -> Column:
 
 def normalize_created_at(col: Column) -> Column:
     """Remove the first ``+0000 `` from the API's ``created_at`` text."""
-    return F.regexp_replace(col, r"\+0000 ", "")
+    return F.regexp_replace(col, r"(?s)^(.*?)\+0000 ", "$1")
 
 
 def drop_malformed(raw: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Stored perceptron models: loading, shipping to rows, and scoring.
 
 The model table holds one row per ``(model_key, version)``.  Scoring uses
-the newest version of every key.  All models together are bounded (keys x
-width doubles), so they travel to the rows as one scalar-subquery value and
-scoring is a map-only stage: no join, no shuffle, no Python.
+the newest version of every key.  Only the taxonomy's topics and the reader
+preference have models that score, so these travel to the rows as one
+scalar-subquery value and scoring is a map-only stage: no join, no shuffle,
+no Python.
 """
 
 from __future__ import annotations
@@ -17,9 +18,6 @@ from tidings.operators.features import token_buckets
 PREFERENCE_KEY = "preference"
 OTHERS = "Others"
 
-# Upper bound on the number of models shipped to every row.
-MAX_MODELS = 10_000
-
 
 def latest_models(models: DataFrame, history: bool = True,
                   width: int = DEFAULT_WIDTH) -> DataFrame:
@@ -41,10 +39,13 @@ def latest_models(models: DataFrame, history: bool = True,
 
 
 def check_featurizer(models: DataFrame, featurizer: str = FEATURIZER) -> DataFrame:
-    """Fail at run time if any model was trained with another featurizer."""
+    """Fail at run time if any model was trained with another featurizer.
+
+    The check guards the weights, which every use of a model reads.
+    """
     return models.withColumn(
-        "featurizer",
-        F.when(F.col("featurizer") == featurizer, F.col("featurizer")).otherwise(
+        "w",
+        F.when(F.col("featurizer") == featurizer, F.col("w")).otherwise(
             F.raise_error(F.concat(F.lit("model featurizer mismatch: "),
                                    F.coalesce(F.col("featurizer"), F.lit("null"))))))
 
@@ -60,15 +61,14 @@ def model_bundle(models: DataFrame, taxonomy: DataFrame,
     newest = check_featurizer(
         latest_models(models.select("model_key", "version", "featurizer", "w", "b")),
         featurizer)
-    joined = newest.join(F.broadcast(taxonomy),
-                         newest["model_key"] == taxonomy["category"], "left")
+    is_pref = F.col("model_key") == PREFERENCE_KEY
+    joined = newest.join(taxonomy, newest["model_key"] == taxonomy["category"], "left").where(
+        F.col("idx").isNotNull() | is_pref)
     topic = F.when(F.col("idx").isNotNull(), F.struct("idx", "category", "w", "b"))
-    pref = F.when(F.col("model_key") == PREFERENCE_KEY, F.struct("w", "b"))
     return joined.select(
-        F.when(F.count("*") <= MAX_MODELS,
-               F.struct(F.array_sort(F.collect_list(topic)).alias("topics"),
-                        F.first(pref, ignorenulls=True).alias("pref")))
-        .otherwise(F.raise_error(F.lit("too many models to ship")))).scalar()
+        F.struct(F.array_sort(F.collect_list(topic)).alias("topics"),
+                 F.first(F.when(is_pref, F.struct("w", "b")), ignorenulls=True).alias("pref"))
+    ).scalar()
 
 
 def linear_score(model: Column, buckets: Column) -> Column:

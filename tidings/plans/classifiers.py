@@ -189,7 +189,7 @@ def naive_bayes_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _naive_bayes(data.where(F.col("split") == "train"))
     model = persist_pipeline(model, os.path.join(scratch_path(spark, "naive-bayes"), "model"))
     posts = LT.read_labelled_text(read_table(spark, data_dir, "corpus_lines"),
-                                  {"posts_by_name": LT.POST_SEP})
+                                  {"posts_by_index": LT.POST_SEP})
     pred = model.transform(with_ml_features(posts, "text")).withColumn(
         "idx", F.col("prediction").cast("int"))
     named = pred.join(F.broadcast(tax), "idx", "left")

@@ -215,8 +215,9 @@ def hmm_tagger(spark: SparkSession, data_dir: str, gamma: float = HMM_GAMMA) ->
 
 
 # Tag codes of the noun-phrase pattern: optional DT, any JJ, one or more nouns.
+# Ten digits hold every array index.
 NOUN_TAGS = ["NN", "NNS", "NNP"]
-CHUNK_PATTERN = r"(?:D\d{5})?(?:J\d{5})*(?:N\d{5})+"
+CHUNK_PATTERN = r"(?:D\d{10})?+(?:J\d{10})*+(?:N\d{10})++"
 
 
 def phrase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,14 +236,14 @@ def phrase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                 .when(t.isin(NOUN_TAGS), "N").otherwise("x"))
 
     coded = sentences.select("s", F.array_join(F.transform(
-        "s", lambda x, i: F.concat(code(x["tag"]), F.lpad(i.cast("string"), 5, "0"))), "")
+        "s", lambda x, i: F.concat(code(x["tag"]), F.lpad(i.cast("string"), 10, "0"))), "")
         .alias("codes"))
     chunks = coded.select("s", F.explode(F.regexp_extract_all(
         "codes", F.lit(f"({CHUNK_PATTERN})"), 1)).alias("chunk"))
     words = chunks.select(F.transform(
-        F.filter(F.regexp_extract_all("chunk", F.lit(r"([DJN])(\d{5})"), 0),
+        F.filter(F.regexp_extract_all("chunk", F.lit(r"([DJN])(\d{10})"), 0),
                  lambda c: ~c.startswith("D")),
-        lambda c: F.lower(F.element_at(F.col("s"), F.substring(c, 2, 5).cast("int") + 1)
+        lambda c: F.lower(F.element_at(F.col("s"), F.substring(c, 2, 10).cast("int") + 1)
                           ["token"])).alias("w"))
     return words.groupBy(F.array_join("w", " ").alias("phrase")).agg(
         F.count("*").alias("count"))

@@ -3,6 +3,8 @@ corpus statistics built on its tokens."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from tidings.operators.ranking import top_k
 from tidings.sources.news import explode_articles
 from tidings.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 
 def _articles(spark, data_dir) -> DataFrame:
     return explode_articles(read_table(spark, data_dir, "news_archive"))
@@ -87,11 +91,12 @@ def article_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_table(spark: SparkSession, data_dir: str, mode: str = "word_punct") -> DataFrame:
     """Positional token index of the news article texts.
 
-    ``mode`` picks the tokenizer: ``whitespace``, ``word_punct`` (the default),
+    ``mode`` picks the tokenizer: ``whitespace``, ``regexp``, ``word_punct`` (the default),
     ``treebank`` or ``social`` (see :data:`tidings.functions.text.TOKENIZERS`).
     """
     from tidings.functions.text import TOKENIZERS
 
+    ship_package(spark)
     if mode == "word_punct":
         toks = article_tokens(spark, data_dir)
     else:
@@ -100,6 +105,30 @@ def token_table(spark: SparkSession, data_dir: str, mode: str = "word_punct") ->
     return toks.select("article_id", F.posexplode("tokens").alias("pos", "token"))
 
 
+def tokenizer_modes(spark: SparkSession, data_dir: str,
+                    modes=("regexp", "word_punct", "treebank", "social")) -> DataFrame:
+    """Token tables of the news article texts under several tokenizers.
+
+    Logs how many tokens and distinct tokens each of them gives.
+    """
+    from tidings.functions.text import TOKENIZERS
+
+    ship_package(spark)
+    by_mode = F.array(*[F.struct(F.lit(m).alias("mode"), TOKENIZERS[m](F.col("text")).alias("tokens"))
+                        for m in modes])
+    tokens = (news_corpus(spark, data_dir).select("article_id", F.explode(by_mode).alias("m"))
+              .select("m.mode", "article_id", F.posexplode("m.tokens").alias("pos", "token")))
+    for r in tokenizer_totals(tokens).collect():
+        LOG.info("%s: %d tokens, %d distinct", r["mode"], r["tokens"], r["types"])
+    return tokens
+
+
+def tokenizer_totals(tokens: DataFrame) -> DataFrame:
+    """Tokens and distinct tokens per tokenizer mode."""
+    counts = tokens.groupBy("mode", "token").agg(F.count("*").alias("n"))
+    return counts.groupBy("mode").agg(F.sum("n").alias("tokens"), F.count("*").alias("types"))
+
+
 def _lower_tokens(spark, data_dir) -> DataFrame:
     return article_tokens(spark, data_dir).select(
         "article_id", F.transform("tokens", lambda t: F.lower(t)).alias("tokens"))
@@ -174,7 +203,7 @@ def sentence_boundary_pattern(abbreviations: DataFrame) -> "F.Column":
     white space or the end follows.  A single ``.`` does too, unless the word
     it ends is a listed abbreviation (compared lower-cased).
     """
-    escaped = F.regexp_replace(F.lower(F.col("entry")), r"([^A-Za-z0-9])", r"\\\\$1")
+    escaped = F.regexp_replace(F.lower(F.col("entry")), r"([^A-Za-z0-9])", r"\\$1")
     alts = F.array_join(F.array_sort(F.collect_set(escaped)), "|")
     return abbreviations.select(F.concat(
         F.lit(r"(?:(?<!(?:^|\s)(?i:"), F.coalesce(F.nullif(alts, F.lit("")), F.lit("(?!)")),
@@ -215,10 +244,6 @@ def sentence_table(spark: SparkSession, data_dir: str) -> DataFrame:
         "article_id", "sent_id", "x.start", "x.end", "x.sentence")
 
 
-# Largest gazetteer that is broadcast to the tasks.
-MAX_GAZETTEER = 1_000_000
-
-
 def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-overlapping, longest-first mentions of gazetteer names in article texts."""
     texts = news_corpus(spark, data_dir).select(
@@ -247,9 +272,7 @@ def find_mentions(texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
             lambda i: F.struct(i.alias("start"), n.alias("len"),
                                F.array_join(F.slice(F.col("t"), i + 1, n), " ").alias("entity"))))
     )).alias("c")).select("article_id", "c.*")
-    # The gazetteer is a fixed list: broadcast it when its size allows.
-    small = names.count() <= MAX_GAZETTEER
-    hits = cands.join(F.broadcast(names) if small else names, ["entity", "len"], "left_semi")
+    hits = cands.join(names, ["entity", "len"], "left_semi")
     per_doc = hits.groupBy("article_id").agg(
         F.array_sort(F.collect_list(F.struct("start", (-F.col("len")).alias("neg_len"),
                                              "entity"))).alias("c"))

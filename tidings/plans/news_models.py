@@ -3,8 +3,6 @@ stemmer evaluation, and topic segmentation with its error measures."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -248,41 +246,34 @@ def gap_scores(tokens: DataFrame, w: int = PSEUDO_SENTENCE, k: int = BLOCK,
         .alias("score"))
 
 
-def _boundaries(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Depth of every gap's dip and the gaps deeper than ``mean - std / 2``."""
-    pdf = pdf.sort_values("gap")
-    s = pdf["score"].to_numpy(dtype=float)
-    depth = np.zeros(len(s))
-    for i in range(len(s)):
-        lp = s[i]
-        for j in range(i, -1, -1):
-            if s[j] >= lp:
-                lp = s[j]
-            else:
-                break
-        rp = s[i]
-        for j in range(i, len(s)):
-            if s[j] >= rp:
-                rp = s[j]
-            else:
-                break
-        depth[i] = lp + rp - 2 * s[i]
-    cut = depth.mean() - depth.std() / 2 if len(depth) else 0.0
-    keep = depth > cut
-    return pd.DataFrame({"text_id": pdf["text_id"].to_numpy()[keep],
-                         "gap": pdf["gap"].to_numpy()[keep], "depth": depth[keep]})
+def gap_depths(scores: DataFrame) -> DataFrame:
+    """``text_id, gap, depth``: how far each gap's score lies below the peaks beside it.
+
+    A text's scores fall into slopes.  A gap's left peak is the top of the
+    falling slope it lies on, its right peak the top of the rising one, so both
+    are maxima over slopes that running counts number.
+    """
+    order = Window.partitionBy("text_id").orderBy("gap")
+    before = F.lag("score").over(order)
+    slopes = scores.withColumns({"rose": (before < F.col("score")).cast("int"),
+                                 "fell": (before > F.col("score")).cast("int")})
+    slopes = slopes.withColumns({"falling": F.coalesce(F.sum("rose").over(order), F.lit(0)),
+                                 "rising": F.coalesce(F.sum("fell").over(order), F.lit(0))})
+    left = F.max("score").over(Window.partitionBy("text_id", "falling"))
+    right = F.max("score").over(Window.partitionBy("text_id", "rising"))
+    return slopes.select("text_id", "gap", (left + right - 2 * F.col("score")).alias("depth"))
 
 
 def tile_boundaries(tokens: DataFrame, w: int = PSEUDO_SENTENCE, k: int = BLOCK,
                     stopwords: DataFrame | None = None) -> DataFrame:
-    """TextTiling boundaries ``(text_id, gap, depth, pos)``; ``pos`` is the
-    first token after the boundary.  Each text's gap scores are one small
-    group (a text has a few hundred gaps)."""
-    ship_package(tokens.sparkSession)
-    scores = gap_scores(tokens, w, k, stopwords)
-    cuts = scores.groupBy("text_id").applyInPandas(
-        _boundaries, "text_id string, gap int, depth double")
-    return cuts.withColumn("pos", ((F.col("gap") + 1) * w).cast("int"))
+    """TextTiling boundaries ``(text_id, gap, depth, pos)``: the gaps deeper than
+    half a standard deviation below their text's mean depth.  ``pos`` is the
+    first token after the boundary."""
+    text = Window.partitionBy("text_id")
+    cut = F.avg("depth").over(text) - F.stddev_pop("depth").over(text) / 2
+    deep = gap_depths(gap_scores(tokens, w, k, stopwords)).withColumn("cut", cut)
+    return deep.where(F.col("depth") > F.col("cut")).select(
+        "text_id", "gap", "depth", ((F.col("gap") + 1) * w).cast("int").alias("pos"))
 
 
 def segment_topics(spark: SparkSession, data_dir: str, w: int = PSEUDO_SENTENCE,

@@ -205,10 +205,10 @@ def noun_phrase_analyzer(tokens: str = "tokens", tags: str = "tags",
     def run(df):
         code = F.array_join(F.transform(F.col(tags), lambda t, i: F.concat(
             F.when(t == "JJ", "J").when(t.startswith("NN"), "N").otherwise("x"),
-            F.lpad(i.cast("string"), 5, "0"))), "")
-        chunks = F.regexp_extract_all(code, F.lit(r"((?:J\d{5})*(?:N\d{5})+)"), 1)
+            F.lpad(i.cast("string"), 10, "0"))), "")
+        chunks = F.regexp_extract_all(code, F.lit(r"((?:J\d{10})*+(?:N\d{10})++)"), 1)
         return df.withColumn(out, F.transform(chunks, lambda c: F.array_join(F.transform(
-            F.regexp_extract_all(c, F.lit(r"[JN](\d{5})"), 1),
+            F.regexp_extract_all(c, F.lit(r"[JN](\d{10})"), 1),
             lambda k: F.lower(F.element_at(F.col(tokens), k.cast("int") + 1))), " ")))
     return run
 

@@ -11,7 +11,8 @@ from tidings.functions.text import collapse_spaces, whitespace_tokens
 from tidings.operators import posts as P
 from tidings.operators.features import hashed_tf
 from tidings.operators.ranking import row_positions, top_k
-from tidings.operators.scoring import latest_models, model_bundle, with_scores
+from tidings.operators.scoring import (check_featurizer, latest_models, model_bundle,
+                                       with_scores)
 from tidings.sources.tables import read_table
 
 
@@ -40,8 +41,12 @@ def predict_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_latest_model(spark: SparkSession, data_dir: str, history: bool = False) -> DataFrame:
-    """Newest stored version of every model; without history the averaging state is reset."""
-    return latest_models(read_table(spark, data_dir, "models"), history=history).select(
+    """Newest stored version of every model; without history the averaging state is reset.
+
+    Fails if a model was trained with another featurizer.
+    """
+    newest = check_featurizer(latest_models(read_table(spark, data_dir, "models"), history=history))
+    return newest.select(
         "model_key", "version", "w", "b", "u_avg", "beta_avg", "count_avg")
 
 
@@ -214,10 +219,13 @@ def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("id", "lang", "guess")
             .agg(F.sum(F.coalesce(F.abs(F.col("prank") - F.col("lrank")),
                                   F.lit(PROFILE_SIZE))).cast("bigint").alias("distance")))
-    best = dist.groupBy("id", "lang").agg(
+    best = dist.groupBy("id").agg(
         F.min_by(F.struct("guess", "distance"), F.struct("distance", "guess")).alias("b"))
-    return best.select(F.col("id").alias("post_id"), "lang", F.col("b.guess").alias("guessed"),
-                       F.col("b.distance").alias("distance"))
+    # A post without trigrams is at distance 0 from every language.
+    return posts.where("is_test").select("id", "lang").join(best, "id", "left").select(
+        F.col("id").alias("post_id"), "lang",
+        F.coalesce("b.guess", F.lit(min(PROFILE_LANGS))).alias("guessed"),
+        F.coalesce("b.distance", F.lit(0).cast("bigint")).alias("distance"))
 
 
 # --- Reference SQL (DuckDB) stating what the jobs above return ------------

@@ -21,9 +21,10 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tf_idf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed TF-IDF of hashed term counts; document frequencies from training lines only."""
-    tf = hashed_tf(reviews(spark, data_dir), "text", ["split", "line_no"])
+    lines = reviews(spark, data_dir)
+    tf = hashed_tf(lines, "text", ["split", "line_no"])
     train = tf.where(F.col("split") == "train")
-    n_train = train.select(F.count_distinct("line_no")).scalar()
+    n_train = lines.where(F.col("split") == "train").select(F.count_distinct("line_no")).scalar()
     dfreq = train.groupBy("bucket").agg(F.count("*").alias("df"))
     return (tf.join(dfreq, "bucket", "left")
             .select("split", "line_no", "bucket",

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidings.functions.text import strip_space
+
 # Separator between label and text, per labelled file.
 NEWS_SEP = "  "
 POST_SEP = "    "
@@ -64,7 +66,7 @@ def align_review_lines(corpus_lines: DataFrame) -> DataFrame:
         texts = corpus_lines.where(F.col("file") == text_file).select(
             "line_no", F.col("line").alias("text"))
         labels = corpus_lines.where(F.col("file") == label_file).select(
-            "line_no", F.trim(F.col("line")).alias("raw"))
+            "line_no", strip_space(F.col("line")).alias("raw"))
         labels = labels.where(F.col("raw").isin("0", "1")).select(
             "line_no", F.col("raw").cast("double").alias("label"))
         part = align_lines(texts, labels).select(F.lit(split).alias("split"), "line_no",
