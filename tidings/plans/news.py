@@ -129,7 +129,8 @@ def tokenizer_totals(tokens: DataFrame) -> DataFrame:
     return counts.groupBy("mode").agg(F.sum("n").alias("tokens"), F.count("*").alias("types"))
 
 
-def _lower_tokens(spark, data_dir) -> DataFrame:
+def lower_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``article_id, tokens`` with lower-cased tokens."""
     return article_tokens(spark, data_dir).select(
         "article_id", F.transform("tokens", lambda t: F.lower(t)).alias("tokens"))
 
@@ -143,7 +144,7 @@ def ngram_counts(spark: SparkSession, data_dir: str, orders=(1, 2, 3), skip: int
     """
     from tidings.operators.corpus import padded, skipgrams
 
-    toks = _lower_tokens(spark, data_dir)
+    toks = lower_tokens(spark, data_dir)
 
     def grams_of(n):
         t = padded(F.col("tokens"), n) if pad else F.col("tokens")
@@ -159,7 +160,7 @@ def ngram_counts(spark: SparkSession, data_dir: str, orders=(1, 2, 3), skip: int
 def collocations(spark: SparkSession, data_dir: str, min_freq: int = 3,
                  k: int = 20) -> DataFrame:
     """The k adjacent word pairs of highest pointwise mutual information."""
-    toks = _lower_tokens(spark, data_dir)
+    toks = lower_tokens(spark, data_dir)
     words = toks.select(F.explode("tokens").alias("w")).groupBy("w").agg(
         F.count("*").alias("nw"))
     total = toks.select(F.sum(F.size("tokens"))).scalar()
@@ -181,7 +182,7 @@ def collocations(spark: SparkSession, data_dir: str, min_freq: int = 3,
 def similar_words(spark: SparkSession, data_dir: str, words=("good", "bad"),
                   k: int = 20) -> DataFrame:
     """For each given word, the k words seen most in the same (previous, next) contexts."""
-    occ = _lower_tokens(spark, data_dir).select(F.explode(contexts(F.col("tokens"))).alias("c")
+    occ = lower_tokens(spark, data_dir).select(F.explode(contexts(F.col("tokens"))).alias("c")
                                                 ).select("c.*")
     targets = (occ.where(F.col("token").isin(list(words)))
                .select(F.col("token").alias("word"), "prev", "next").distinct())
@@ -464,7 +465,7 @@ def collocation_measures(spark: SparkSession, data_dir: str, min_freq: int = 3,
     """Every association measure of the news corpus's word pairs seen ``min_freq`` times."""
     from tidings.operators.corpus import bigram_association
 
-    return bigram_association(_lower_tokens(spark, data_dir), min_freq=min_freq,
+    return bigram_association(lower_tokens(spark, data_dir), min_freq=min_freq,
                               window=window)
 
 COLLOCATION_MEASURES_SQL = f"""
@@ -495,19 +496,25 @@ FROM s
 """
 
 
-# Words between two names that state a relation between them.
-RELATION_PATTERN = r"^(.* )?(in|of|at|from|for|with)( .*)?$"
+# Words between an organisation and its place: "in", after which no word holds "ing".
+RELATION_PATTERN = r"^(?:\S+ )*in(?: (?!\S*ing)\S+)*$"
 MAX_RELATION_GAP = 10
 
 
 def entity_relations(spark: SparkSession, data_dir: str, pattern: str = RELATION_PATTERN,
                      max_gap: int = MAX_RELATION_GAP) -> DataFrame:
-    """Related name pairs in the articles' lead paragraphs (see :func:`mention_relations`)."""
-    leads = N.latest_copy(_articles(spark, data_dir)).select(
-        F.col("_id").alias("article_id"),
-        F.filter(F.split(F.coalesce("lead_paragraph", F.lit("")), r"\s+"),
-                 lambda t: t != "").alias("t"))
-    return mention_relations(leads, _word_list(spark, data_dir, "gazetteer"), pattern, max_gap)
+    """Which organisation is in which place, by neighbouring names in wire reports.
+
+    A name that ends in ``City`` is a place, any other an organisation (see
+    :func:`mention_relations` for the pairs).
+    """
+    reports = read_table(spark, data_dir, "wire_reports").where(F.col("text").isNotNull()).select(
+        F.col("report_id").alias("article_id"), F.filter(F.split("text", r"\s+"), lambda t: t != "").alias("t"))
+    is_place = lambda name: F.element_at(F.split(name, " "), -1) == "City"
+    return (mention_relations(reports, _word_list(spark, data_dir, "gazetteer"), pattern, max_gap)
+            .where(~is_place("subject") & is_place("object"))
+            .select(F.col("article_id").alias("report_id"), "start", F.col("subject").alias("organisation"),
+                    F.col("between").alias("gap"), F.col("object").alias("place")))
 
 
 def mention_relations(texts: DataFrame, gazetteer: DataFrame, pattern: str = RELATION_PATTERN,

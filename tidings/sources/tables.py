@@ -61,6 +61,17 @@ MODELS = (
     "u_avg array<double>, beta_avg double, count_avg double"
 )
 
+WORD_LINKS = "pair_id bigint, source_pos int, target_pos int, sure boolean"
+
+TREEBANK = (
+    "doc_id bigint, sent_id int, pos int, token string, lemma string, tag string, head int, "
+    "relation string, parsed_head int, parsed_relation string"
+)
+
+WIRE_REPORTS = "report_id bigint, text string"
+
+API_LINES = "line_id bigint, line string"
+
 SCHEMAS = {
     "raw_posts": RAW_POSTS,
     "messages": MESSAGES,
@@ -74,6 +85,10 @@ SCHEMAS = {
     "word_lists": WORD_LISTS,
     "taxonomy": TAXONOMY,
     "models": MODELS,
+    "word_links": WORD_LINKS,
+    "treebank": TREEBANK,
+    "wire_reports": WIRE_REPORTS,
+    "api_lines": API_LINES,
 }
 
 
