@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.functions.text import whitespace_tokens
 from tidings.operators import labels as L
 from tidings.operators import metrics as M
 from tidings.operators.features import token_buckets
@@ -143,6 +144,33 @@ def per_class_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.per_class_confusion(scored, tax, "label_index", "topics")
 
 
+def topic_by_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic whose typical words each held-out news line shares most.
+
+    A word is typical of the topic with the greatest share of training lines
+    that hold it.  Ties go to the lower topic index; lines without a typical
+    word are ``Others``.
+    """
+    lines = L.split_dataset(taxonomy_news(spark, data_dir)).select(
+        "line_id", F.col("label").alias("category"), "label_index", "split",
+        F.array_distinct(whitespace_tokens(F.col("text"))).alias("words"))
+    train, test = lines.where("split = 'train'"), lines.where("split = 'test'")
+    sizes = train.groupBy("label_index").agg(F.count("*").alias("lines"))
+    typical = (train.select("label_index", F.explode("words").alias("word")).groupBy("word", "label_index")
+               .agg(F.count("*").alias("n")).join(sizes, "label_index")
+               .groupBy("word").agg(F.min_by("label_index", F.struct(-F.col("n") / F.col("lines"), F.col("label_index")))
+                                    .alias("topic")))
+    shared = (test.select("line_id", F.explode("words").alias("word")).join(typical, "word")
+              .groupBy("line_id", "topic").agg(F.count("*").cast("int").alias("overlap")))
+    best = shared.groupBy("line_id").agg(
+        F.min(F.struct((-F.col("overlap")).alias("less"), F.col("topic").alias("label_index"))).alias("b"))
+    found = (test.select("line_id", "category").join(best, "line_id", "left")
+             .select("line_id", "category", F.coalesce("b.label_index", F.lit(-1)).alias("predicted_index"),
+                     F.coalesce(-F.col("b.less"), F.lit(0)).alias("overlap")))
+    return L.decode_labels(found, read_table(spark, data_dir, "taxonomy"), "predicted_index", "predicted").select(
+        "line_id", "category", "predicted", "overlap")
+
+
 # --- Reference SQL (DuckDB) stating what the jobs above return ------------
 
 _PARSE = r"""
@@ -303,3 +331,18 @@ SELECT category,
        (count(*) FILTER (WHERE (label_index = idx) <> pred)) / count(*) AS error_rate
 FROM g GROUP BY category
 """
+
+TOPIC_BY_OVERLAP_SQL = f"""
+WITH n AS (SELECT p.line_id, t.idx, t.category, p.text,
+                  ('0x' || substr(md5('1:' || p.line_id), 1, 8))::BIGINT % 100 < 80 AS train
+           FROM ({_PARSE}) p JOIN taxonomy t ON t.category = p.label WHERE p.file = 'news_labelled'),
+w AS (SELECT DISTINCT line_id, idx, train, unnest(regexp_split_to_array(lower(text), '\\s+')) AS w FROM n),
+z AS (SELECT idx, count(*) AS lines FROM n WHERE train GROUP BY idx),
+s AS (SELECT w, w.idx, count(*) / any_value(z.lines) AS share FROM w JOIN z ON z.idx = w.idx
+      WHERE train AND w <> '' GROUP BY w, w.idx),
+y AS (SELECT w, arg_min(idx, (-share, idx)) AS topic FROM s GROUP BY w),
+o AS (SELECT line_id, topic, count(*) AS n FROM w JOIN y USING (w) WHERE NOT train GROUP BY ALL),
+b AS (SELECT line_id, arg_min(topic, (-n, topic)) AS topic, max(n) AS n FROM o GROUP BY line_id)
+SELECT n.line_id, n.category, coalesce(t.category, 'Others') AS predicted, coalesce(b.n, 0)::INTEGER AS overlap
+FROM n LEFT JOIN b USING (line_id) LEFT JOIN taxonomy t ON t.idx = b.topic WHERE NOT n.train
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.hashing import h
+from tidings.plans.treebank import attachment_scores, treebank_tokens
 from tidings.session import ensure_checkpoint_dir, ship_package
 from tidings.sources.tables import read_table
 
@@ -279,6 +280,13 @@ def _code_points(tokens: Column, vocab: Column) -> Column:
     return F.array_join(F.transform(tokens, char), "")
 
 
+def masi_distance(size_a: Column, size_b: Column, shared: Column, union: Column) -> Column:
+    """MASI distance of two sets by their sizes and those of their intersection and union."""
+    part = (F.when((shared == size_a) & (shared == size_b), 1.0)
+            .when((shared == size_a) | (shared == size_b), 0.67).when(shared > 0, 0.33).otherwise(0.0))
+    return F.when(union == 0, 0.0).otherwise(1.0 - F.try_divide(shared, union) * part)
+
+
 def pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token edit distance and binary, Jaccard and MASI set distances per pair."""
     p = _pairs(spark, data_dir)
@@ -291,13 +299,10 @@ def pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.size(F.array_union(a, b)).alias("nu"))
     same = (F.col("ni") == F.col("na")) & (F.col("ni") == F.col("nb"))
     ratio = F.when(F.col("nu") == 0, F.lit(1.0)).otherwise(F.col("ni") / F.col("nu"))
-    m = (F.when(same, 1.0).when((F.col("ni") == F.col("na")) | (F.col("ni") == F.col("nb")),
-                                0.67)
-         .when(F.col("ni") > 0, 0.33).otherwise(0.0))
     return sets.select("pair_id", F.col("edit").cast("int"),
                        F.when(same, 0.0).otherwise(1.0).alias("binary"),
                        (1.0 - ratio).alias("jaccard"),
-                       F.when(F.col("nu") == 0, 0.0).otherwise(1.0 - ratio * m).alias("masi"))
+                       masi_distance(*map(F.col, ("na", "nb", "ni", "nu"))).alias("masi"))
 
 
 def _ngrams(tokens: Column, n: int) -> Column:
@@ -399,65 +404,34 @@ def viterbi_links(pairs: DataFrame, t: DataFrame, src_col: str, tgt_col: str) ->
                                                  .alias("epos"))
 
 
-def link_accuracy(spark: SparkSession, data_dir: str, iterations: int = IBM1_ITERATIONS,
-                  predicted_iterations: int = 1) -> DataFrame:
-    """Alignment error rate and attachment scores of an early one-way IBM Model 1.
-
-    The tables carry no hand alignments, so the reference links come from
-    fully trained models of both translation directions: *sure* links are
-    those both directions choose, *possible* links those either chooses.
-    The predicted links are the source-to-target model after
-    ``predicted_iterations`` EM passes, so the scores show how far early
-    training is from the converged, symmetrized alignment.
-    ``aer = 1 - (|A & S| + |A & P|) / (|A| + |S|)``.  Each target token's
-    *head* is its linked source position (none without a link); ``uas`` is
-    the share of tokens whose predicted head word equals the reference head
-    word, ``las`` the share whose head position and word both match.
+def link_accuracy(spark: SparkSession, data_dir: str, iterations: int = IBM1_ITERATIONS) -> DataFrame:
+    """How well predicted links agree with those drawn by hand.
+
+    Word links of IBM Model 1 are compared with the hand-drawn ones of the
+    pairs that have any (``aer``), the parser's heads with the annotated ones
+    (``uas``, ``las``).
+    """
+    gold = read_table(spark, data_dir, "word_links").dropDuplicates(["pair_id", "source_pos", "target_pos"])
+    pairs = _pairs(spark, data_dir, with_hypothesis=False)
+    linked = pairs.join(gold.select("pair_id"), "pair_id", "left_semi")
+    predicted = viterbi_links(linked, ibm1(_link_table(pairs), iterations), "source", "target").select(
+        "pair_id", F.col("epos").alias("source_pos"), F.col("fpos").alias("target_pos"))
+    scores = attachment_scores(treebank_tokens(spark, data_dir)).select(F.struct("*")).scalar()
+    return alignment_error(gold, predicted).withColumn("s", scores).select("*", "s.*").drop("s")
+
+
+def alignment_error(gold: DataFrame, predicted: DataFrame) -> DataFrame:
+    """Alignment error rate of ``predicted`` links against sure and possible ``gold`` ones.
+
+    ``aer = 1 - (|A & S| + |A & P|) / (|A| + |S|)``; sure links are possible ones too.
     """
-    pairs = _pairs(spark, data_dir, with_hypothesis=False).persist()
-    ref = viterbi_links(pairs, ibm1(_link_table(pairs, "source", "target"), iterations),
-                        "source", "target")
-    fwd = viterbi_links(pairs, ibm1(_link_table(pairs, "source", "target"),
-                                    predicted_iterations), "source", "target")
-    rev = viterbi_links(pairs, ibm1(_link_table(pairs, "target", "source"), iterations),
-                        "target", "source")
-    rev = rev.select("pair_id", F.col("epos").alias("fpos"), F.col("fpos").alias("epos"))
-    key = ["pair_id", "fpos", "epos"]
-    r = ref.withColumn("in_r", F.lit(True))
-    b = rev.withColumn("in_b", F.lit(True))
-    links = r.join(b, key, "full").select(
-        *key, (F.coalesce("in_r", F.lit(False)) & F.coalesce("in_b", F.lit(False)))
-        .alias("sure"))
-    scored = links.join(fwd.withColumn("in_a", F.lit(True)), key, "full").withColumn(
-        "in_a", F.coalesce("in_a", F.lit(False))).withColumn(
-        "possible", F.col("sure").isNotNull()).withColumn(
-        "sure", F.coalesce("sure", F.lit(False)))
-    counts = scored.agg(
-        F.count_if("in_a").alias("predicted_links"),
-        F.count_if("sure").alias("sure_links"),
-        F.count_if("possible").alias("possible_links"),
-        F.count_if(F.col("in_a") & F.col("sure")).alias("a_sure"),
-        F.count_if(F.col("in_a") & F.col("possible")).alias("a_possible"))
-    src = pairs.select("pair_id", F.posexplode("source").alias("epos", "word"))
-    tgt = pairs.select("pair_id", F.posexplode("target").alias("fpos", "f"))
-    pred = fwd.join(src, ["pair_id", "epos"]).select(
-        "pair_id", "fpos", F.col("epos").alias("p_pos"), F.col("word").alias("p_word"))
-    gold = (scored.where("sure").join(src, ["pair_id", "epos"])
-            .select("pair_id", "fpos", F.col("epos").alias("g_pos"),
-                    F.col("word").alias("g_word")))
-    heads = tgt.join(pred, ["pair_id", "fpos"], "left").join(gold, ["pair_id", "fpos"], "left")
-    same_word = F.col("p_word").eqNullSafe(F.col("g_word"))
-    same_pos = F.col("p_pos").eqNullSafe(F.col("g_pos"))
-    scores = heads.agg(F.count("*").alias("tokens"),
-                       F.avg(F.when(same_word, 1.0).otherwise(0.0)).alias("uas"),
-                       F.avg(F.when(same_word & same_pos, 1.0).otherwise(0.0)).alias("las"))
-    # Two one-row aggregates side by side: the second rides along as scalar values.
-    s = scores.select(F.struct("tokens", "uas", "las").alias("s")).scalar()
-    out = counts.withColumn("_s", s).select("*", "_s.*").select(
-        "tokens", "predicted_links", "sure_links", "possible_links",
-        (1.0 - (F.col("a_sure") + F.col("a_possible"))
-         / (F.col("predicted_links") + F.col("sure_links"))).alias("aer"), "uas", "las")
-    return out
+    links = gold.join(predicted.withColumn("found", F.lit(True)), ["pair_id", "source_pos", "target_pos"], "full")
+    known = F.col("sure").isNotNull()
+    return links.agg(
+        F.count("found").alias("predicted_links"), F.count_if("sure").alias("sure_links"),
+        F.count_if(known).alias("possible_links"),
+        (1.0 - F.try_divide(F.count_if(F.col("found") & F.col("sure")) + F.count_if(F.col("found") & known),
+                            F.count("found") + F.count_if("sure"))).alias("aer"))
 
 
 # --- coder agreement -------------------------------------------------------------
@@ -536,6 +510,47 @@ def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "ao double, kappa double, pi double, alpha double")
 
 
+#: Feelings that a sentiment label stands for; any other label stands for itself alone.
+FEELINGS = {"Positive": ["positive"], "Negative": ["negative"], "Confused": ["positive", "negative"], "Neutral": []}
+
+
+def label_distance(a: str, b: str) -> Column:
+    """MASI distance of the feelings that two label columns stand for."""
+    def feelings(label: str) -> Column:
+        known = F.create_map(*(x for name, parts in FEELINGS.items()
+                               for x in (F.lit(name), F.array(*map(F.lit, parts)).cast("array<string>"))))
+        return F.coalesce(F.try_element_at(known, F.col(label)), F.array(label))
+    x, y = feelings(a), feelings(b)
+    return masi_distance(F.size(x), F.size(y), F.size(F.array_intersect(x, y)), F.size(F.array_union(x, y)))
+
+
+def weighted_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted kappa (mean over coder pairs) and Krippendorff's alpha under :func:`label_distance`."""
+    ann = read_table(spark, data_dir, "annotations").dropDuplicates(["coder", "item"])
+    a, b = (ann.select("item", F.col("coder").alias(f"coder_{x}"), F.col("label").alias(x)) for x in "ab")
+    coders = ["coder_a", "coder_b"]
+    both = a.join(b, "item").where("coder_a < coder_b").groupBy(*coders, "a", "b").agg(F.count("*").alias("n"))
+    observed = both.groupBy(*coders).agg(F.sum("n").alias("items"), F.sum(F.col("n") * label_distance("a", "b")).alias("seen"))
+    expected = (both.groupBy(*coders, "a").agg(F.sum("n").alias("na"))
+                .join(both.groupBy(*coders, "b").agg(F.sum("n").alias("nb")), coders)
+                .groupBy(*coders).agg(F.sum(F.col("na") * F.col("nb") * label_distance("a", "b")).alias("chance")))
+    kappa = observed.join(expected.where("chance > 0"), coders).agg(
+        F.avg(1 - F.col("seen") * F.col("items") / F.col("chance")).alias("weighted_kappa"))
+
+    labels = ann.groupBy("item", "label").agg(F.count("*").alias("c"))
+    shared = labels.groupBy("item").agg(F.sum("c").alias("m")).where("m > 1")
+    labels = labels.join(shared, "item")
+    x, y = (labels.select("item", "m", F.col("label").alias(s), F.col("c").alias(f"c{s}")) for s in "ab")
+    apart = x.join(y.drop("m"), "item").select(
+        F.sum(F.col("ca") * F.col("cb") * label_distance("a", "b") / (F.col("m") - 1))).scalar()
+    # One row per label: the pairs of labels are as few.
+    totals = labels.groupBy("label").agg(F.sum("c").alias("n"))
+    x, y = (totals.select(F.col("label").alias(s), F.col("n").alias(f"n{s}")) for s in "ab")
+    chance = x.crossJoin(y).select(F.sum(F.col("na") * F.col("nb") * label_distance("a", "b"))).scalar()
+    judged = totals.select(F.sum("n")).scalar()
+    return kappa.select("weighted_kappa", (1 - F.try_divide(apart * (judged - 1), chance)).alias("alpha"))
+
+
 # Reference SQL (DuckDB) of the shared and extra words per pair.
 OVERLAP_MATCH_SQL = r"""
 WITH p AS (
