@@ -288,7 +288,7 @@ def test_edit_distance_equals_the_full_table():
 
 def test_repeated_lines_equal_all_pairs(docs, no_docs, rows):
     found = sorted({(-1 if i is None else i, n, h, int(v), tuple(lines.normalise(t.split("\n")[n])))
-                    for i, t, *_ in rows if t for n, h, v in zip(*lines.fingerprint_lines(t, 5))})
+                    for i, t, *_ in rows if t for _, n, h, v in zip(*lines.fingerprint_lines([t], 5))})
     links = [(a[2], b[2]) for a, b in itertools.combinations(found, 2)
              if (a[3] ^ b[3]) & (2**64 - 1) and ((a[3] ^ b[3]) & (2**64 - 1)).bit_count() <= 3 and lines.similar(a[4], b[4])]
     root, first, want = smallest_reachable(links), {}, {}
