@@ -287,10 +287,9 @@ def test_edit_distance_equals_the_full_table():
 
 
 def test_repeated_lines_equal_all_pairs(docs, no_docs, rows):
-    found = sorted({(-1 if i is None else i, n, h, int(v), tuple(lines.normalise(t.split("\n")[n])))
-                    for i, t, *_ in rows if t for _, n, h, v in zip(*lines.fingerprint_lines([t], 5))})
-    links = [(a[2], b[2]) for a, b in itertools.combinations(found, 2)
-             if (a[3] ^ b[3]) & (2**64 - 1) and ((a[3] ^ b[3]) & (2**64 - 1)).bit_count() <= 3 and lines.similar(a[4], b[4])]
+    found = sorted({(-1 if i is None else i, n, h, tuple(lines.normalise(t.split("\n")[n])))
+                    for i, t, *_ in rows if t for _, n, h, *_ in zip(*lines.fingerprint_lines([t], 5))})
+    links = [(a[2], b[2]) for a, b in itertools.combinations(found, 2) if a[2] != b[2] and lines.similar(a[3], b[3])]
     root, first, want = smallest_reachable(links), {}, {}
     for i, n, h, *_ in found:
         if first.setdefault(root.get(h, h), (i, n)) != (i, n):
@@ -299,3 +298,18 @@ def test_repeated_lines_equal_all_pairs(docs, no_docs, rows):
     assert got == want and want
     assert lines.drop_repeated_lines(docs).count() == len(rows) and lines.drop_repeated_lines(docs).columns == docs.columns
     assert lines.repeated_lines(no_docs).count() == 0
+
+
+def test_lines_with_a_fifth_of_their_words_changed_are_found(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abdeilmnorstu", k=7))
+    made_up, changed = [], []
+    for n in [5, 8, 10, 14, 20, 35, 50, 100] * 50:
+        made_up.append([word() for _ in range(n)])
+        changed.append(list(made_up[-1]))
+        for at in rng.sample(range(n), n // 5):
+            changed[-1][at] = word()
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(made_up + changed)], "doc_id long, text string")
+    assert all(map(lines.similar, made_up, changed))
+    removed = {r.doc_id for r in lines.repeated_lines(docs).collect() if r.removed}
+    assert removed <= set(range(400, 800)) and len(removed) >= 396
