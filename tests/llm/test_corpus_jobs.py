@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -286,6 +287,19 @@ def test_edit_distance_equals_the_full_table():
         assert lines.edit_distance(a, b) == row[-1]
 
 
+def test_a_long_labelled_document_does_not_fill_the_driver(spark):
+    made_up = [(i, "a made up line\nBUY | NOW !!" if i % 2 else "some plain words here") for i in range(800)]
+    made_up.append((800, "\n".join(f"line {i} of a long made up text" for i in range(1000))))
+    docs = spark.createDataFrame(made_up, "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "1 - doc_id % 2 as quality")
+    tracemalloc.start()
+    try:
+        assert quality.fit_line_model(docs, labels) is not None
+        assert tracemalloc.get_traced_memory()[1] < 20e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_repeated_lines_equal_all_pairs(docs, no_docs, rows):
     found = sorted({(-1 if i is None else i, n, h, tuple(lines.normalise(t.split("\n")[n])))
                     for i, t, *_ in rows if t for _, n, h, *_ in zip(*lines.fingerprint_lines([t], 5))})

@@ -9,15 +9,16 @@ document stays.  Documents that fail the plain word rules go in any case.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm.common import prepare_workers
+from tidings.llm.common import prepare_workers, saved
 from tidings.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -99,55 +100,91 @@ class LineModel:
         return np.array(path[::-1], np.int64)
 
 
-def fit_chain(sequences: list[np.ndarray], labels: list[np.ndarray], steps: int = 150,
+#: About so many lines are worked on at a time.
+CHUNK_LINES = 50_000
+
+
+@dataclass(frozen=True)
+class Chunk:
+    """Lines of some documents without padding: all first lines, then all second ones, and so on.
+
+    Documents are ordered by length, so the ``alive[t]`` that have a line ``t`` come first.
+    """
+
+    features: np.ndarray
+    good: np.ndarray
+    alive: np.ndarray
+
+
+def pack(documents: list[tuple[np.ndarray, int]]) -> Chunk:
+    """Lay out the line features of documents, each with its quality."""
+    documents = sorted(documents, key=lambda d: -len(d[0]))
+    sizes = np.array([len(x) for x, _ in documents])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    order = np.lexsort((owner, place))
+    good = np.array([q for _, q in documents], bool)
+    return Chunk(np.concatenate([x for x, _ in documents])[order], good[owner][order], np.bincount(place))
+
+
+def pack_rows(rows: Iterable[tuple[int, bytes]]) -> Iterator[Chunk]:
+    """Chunks of about ``CHUNK_LINES`` lines; a longer document has its own."""
+    documents, lines = [], 0
+    for quality, features in rows:
+        x = np.frombuffer(features, np.float32).reshape(-1, FEATURES)
+        if documents and lines + len(x) > CHUNK_LINES:
+            yield pack(documents)
+            documents, lines = [], 0
+        documents.append((x, quality))
+        lines += len(x)
+    if documents:
+        yield pack(documents)
+
+
+def chain_slope(chunk: Chunk, weights: np.ndarray, lean: np.ndarray | None, middle: float) -> np.ndarray:
+    """Gradient of the conditional log-likelihood of a chunk's labels.
+
+    Lines of good documents are content.  Those of bad ones are boilerplate, with
+    ``lean`` only where their features lean that way by more than ``middle``.
+    """
+    x, alive = chunk.features.astype(np.float64), chunk.alive
+    y = np.where(chunk.good, CONTENT, BOILERPLATE if lean is None else (x @ lean > middle).astype(np.int64))
+    ends = np.cumsum(alive)
+    emission, transition = weights[:FEATURES], weights[FEATURES:]
+    scores = x @ emission
+    forward = scores.copy()
+    for t in range(1, len(alive)):
+        n, at = alive[t], ends[t - 1]
+        before = forward[at - alive[t - 1]:at - alive[t - 1] + n]
+        joint = before[:, :, None] + transition
+        forward[at:at + n] += np.logaddexp(joint[:, 0], joint[:, 1])
+    backward = np.zeros_like(scores)
+    for t in range(len(alive) - 1, 0, -1):
+        n, at = alive[t], ends[t - 1]
+        ahead = transition + (scores[at:at + n] + backward[at:at + n])[:, None, :]
+        backward[at - alive[t - 1]:at - alive[t - 1] + n] = np.logaddexp(ahead[:, :, 0], ahead[:, :, 1])
+    marginal = forward + backward
+    marginal = np.exp(marginal - np.logaddexp(marginal[:, :1], marginal[:, 1:]))
+    slope = np.zeros_like(weights)
+    slope[:FEATURES] = x.T @ (np.eye(2)[y] - marginal)
+    here = np.arange(alive[0], len(x))
+    before = here - np.repeat(alive[:-1], alive[1:])
+    pair = forward[before][:, :, None] + transition + (scores[here] + backward[here])[:, None, :]
+    pair = np.exp(pair - np.logaddexp.reduce(pair, (1, 2))[:, None, None])
+    slope[FEATURES:] = np.bincount(2 * y[before] + y[here], minlength=4).reshape(2, 2) - pair.sum(0)
+    return slope
+
+
+def fit_chain(chunks: RDD, total: int, lean: np.ndarray | None = None, middle: float = 0.0, steps: int = 150,
               penalty: float = 1.0) -> LineModel:
-    """Maximise the penalised conditional likelihood by Adam over all sequences at once.
+    """Maximise the penalised conditional likelihood by Adam over all ``total`` lines at once.
 
-    Sequences run side by side in one padded array, ordered by length, so that a
-    step along the chain is one vector operation.
+    Tasks add up the gradient of their documents; only sums of the weights' size reach the driver.
     """
-    order = sorted(range(len(sequences)), key=lambda i: -len(sequences[i]))
-    longest = len(sequences[order[0]])
-    x = np.zeros((longest, len(order), FEATURES))
-    y = np.zeros((longest, len(order)), np.int64)
-    alive = np.zeros(longest, np.int64)
-    for k, i in enumerate(order):
-        x[:len(sequences[i]), k], y[:len(labels[i]), k] = sequences[i], labels[i]
-        alive[:len(sequences[i])] += 1
-    gold = np.zeros((FEATURES, 2))
-    moves = np.zeros((2, 2))
-    for t in range(longest):
-        n = alive[t]
-        gold += x[t, :n].T @ np.eye(2)[y[t, :n]]
-        if t:
-            np.add.at(moves, (y[t - 1, :n], y[t, :n]), 1)
-    total = alive.sum()
     weights = np.zeros((FEATURES + 2, 2))
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        emission, transition = weights[:FEATURES], weights[FEATURES:]
-        scores = x @ emission
-        forward = [scores[0]]
-        for t in range(1, longest):
-            joint = forward[-1][:alive[t], :, None] + transition + scores[t, :alive[t], None, :]
-            forward.append(np.logaddexp(joint[:, 0], joint[:, 1]))
-        slope = np.zeros_like(weights)
-        backward = np.zeros((0, 2))
-        for t in range(longest - 1, -1, -1):
-            here = np.zeros((alive[t], 2))
-            if len(backward):
-                n = len(backward)
-                ahead = transition + (scores[t + 1, :n] + backward)[:, None, :]
-                here[:n] = np.logaddexp(ahead[:, :, 0], ahead[:, :, 1])
-                pair = forward[t][:n, :, None] + ahead
-                pair = np.exp(pair - np.logaddexp.reduce(pair, (1, 2))[:, None, None])
-                slope[FEATURES:] -= pair.sum(0)
-            marginal = forward[t] + here
-            marginal = np.exp(marginal - np.logaddexp(marginal[:, :1], marginal[:, 1:]))
-            slope[:FEATURES] -= x[t, :alive[t]].T @ marginal
-            backward = here
-        slope[:FEATURES] += gold
-        slope[FEATURES:] += moves
+        slope = chunks.map(lambda chunk, now=weights: chain_slope(chunk, now, lean, middle)).reduce(np.add)
         slope = (slope - penalty * weights) / total
         mean = 0.9 * mean + 0.1 * slope
         spread = 0.99 * spread + 0.01 * slope**2
@@ -176,21 +213,32 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, labelled_rows: int = 3000
             yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(found, pa.binary())],
                                              names=["quality", "features"])
 
-    rows = (docs.select("doc_id", "text").join(chosen, "doc_id")
-            .select(F.col("quality").cast("int").alias("quality"), "text")
-            .mapInArrow(features, "quality int, features binary")
-            .orderBy(F.xxhash64("features"), "quality").collect())
-    found = [(np.frombuffer(r.features, np.float32).reshape(-1, FEATURES).astype(np.float64), r.quality)
-             for r in rows if r.features]
-    if len({q for _, q in found}) < 2:
+    rows = saved(docs.select("doc_id", "text").join(chosen, "doc_id")
+                 .select(F.col("quality").cast("int").alias("quality"), "text")
+                 .mapInArrow(features, "quality int, features binary").where("length(features) > 0")
+                 .orderBy(F.xxhash64("features"), "quality"), "line-features")
+
+    def means(rows: Iterator[tuple[int, bytes]]) -> Iterator[np.ndarray]:
+        """Per quality: the sum of the documents' mean features, their number and their lines."""
+        sums = np.zeros((2, FEATURES + 2))
+        for quality, found in rows:
+            x = np.frombuffer(found, np.float32).reshape(-1, FEATURES)
+            sums[quality] += [*x.mean(0, dtype=np.float64), 1, len(x)]
+        yield sums
+
+    if rows.isEmpty():
+        return None
+    sums = rows.rdd.mapPartitions(means).reduce(np.add)
+    if not sums[:, FEATURES].all():
         return None
-    sequences = [x for x, _ in found]
-    first = fit_chain(sequences, [np.full(len(x), CONTENT if q else BOILERPLATE) for x, q in found])
+    total = int(sums[:, -1].sum())
+    chunks = rows.rdd.mapPartitions(pack_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    first = fit_chain(chunks, total)
     lean = first.emission[:, BOILERPLATE] - first.emission[:, CONTENT]
-    middle = [np.mean([np.mean(x @ lean) for x, q in found if q == kind]) for kind in (0, 1)]
-    refined = [np.zeros(len(x), np.int64) if q else (x @ lean > np.mean(middle)).astype(np.int64)
-               for x, q in found]
-    return fit_chain(sequences, refined)
+    middle = float(np.mean(sums[:, :FEATURES] @ lean / sums[:, FEATURES]))
+    model = fit_chain(chunks, total, lean, middle)
+    chunks.unpersist()
+    return model
 
 
 def judge_text(text: str, model: LineModel | None, min_words: int, max_repeated_percent: int,
