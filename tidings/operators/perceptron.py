@@ -1,17 +1,17 @@
 """Mistake-driven perceptrons, trained per model key on executors.
 
 The perceptron is sequential: every update depends on all earlier ones.
-Training therefore runs inside ``cogroup(...).applyInPandas`` -- one pandas
-task per ``(model_key, shard)`` holding that group's examples and its
-starting model -- while different model keys (the 19 topics, say) train in
-parallel.  Inside a group, examples are processed in *segments* (stream
-micro-batches) in ascending order; each segment runs ``epochs`` passes
-ordered by per-epoch hash keys, so results do not depend on partitioning.
-
-Scale: a group holds one shard of one segment.  For large inputs use
-:func:`fit_mixed` -- iterative parameter mixing (McDonald, Hall and Mann,
-2010): every shard runs one epoch from the current mixed weights, the shard
-weights are averaged by shard size, and the next epoch starts from there.
+Spark therefore lines the examples up: one row per visit, partitioned by
+``(model_key, shard)`` and sorted by *segment* (stream micro-batch), epoch,
+hash key and tie-breakers.  A task runs through its rows in that order and
+holds nothing but the current weights, so a model can learn from any number of
+examples, and different models (the 19 topics, say) train in parallel.  Results
+don't depend on partitioning.
+
+One model still learns on one core.  :func:`fit_mixed` spreads it over many by
+iterative parameter mixing (McDonald, Hall and Mann, 2010): every shard runs
+one epoch from the current mixed weights, the shard weights are averaged by
+shard size, and the next epoch starts from there.
 
 State per model: ``w, b`` and, for the averaged form, ``u, beta, c``.  A
 mistake is ``y (w.x + b) <= 0``; then ``w += y x`` and ``b += y`` (and
@@ -21,13 +21,16 @@ each segment ends with ``w -= u / c``, ``b -= beta / c`` (history kept).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.hashing import DEFAULT_WIDTH, h
 from tidings.operators.features import bucket_counts
+from tidings.session import ship_package
 
 MODEL_STATE = ("model_key string, w array<double>, b double, u_avg array<double>, "
                "beta_avg double, count_avg double")
@@ -60,95 +63,135 @@ def zero_models(keys: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
         F.lit(0.0).alias("beta_avg"), F.lit(1.0).alias("count_avg"))
 
 
-def _make_trainer(epochs: int, averaged: bool, width: int, emit_unchanged: bool = True):
-    def train(ex: pd.DataFrame, init: pd.DataFrame) -> pd.DataFrame:
-        if ex.empty:
-            return pd.DataFrame(columns=TRAIN_COLUMNS)
-        key = ex["model_key"].iloc[0]
-        shard = int(ex["shard"].iloc[0])
-        if len(init):
-            m = init.iloc[0]
-            w = np.asarray(m["w"], dtype=float).copy()
-            b = float(m["b"])
-            u = np.asarray(m["u_avg"], dtype=float).copy()
-            beta = float(m["beta_avg"])
-            c = float(m["count_avg"])
-        else:
-            w, b, u, beta, c = np.zeros(width), 0.0, np.zeros(width), 0.0, 1.0
-        out = []
-        last_seg = ex["segment"].max()
-        for seg, part in ex.groupby("segment", sort=True):
-            # Buckets within one example are distinct, so fancy-index updates are exact.
-            idx = [np.asarray(x, dtype=np.int64) for x in part["idx"]]
-            val = [np.asarray(x, dtype=float) for x in part["val"]]
-            y = part["y"].to_numpy(dtype=float)
-            keys = np.stack([np.asarray(k, dtype=np.int64) for k in part["order_keys"]])
-            ties = np.stack([np.asarray(t, dtype=np.int64) for t in part["ties"]])
-
-            def errors():
-                return int(sum(1 for i in range(len(y))
-                               if (1.0 if w[idx[i]] @ val[i] + b > 0 else -1.0) != y[i]))
-
-            before = errors()
-            mistakes = 0
-            for e in range(epochs):
-                sort_cols = [ties[:, j] for j in range(ties.shape[1] - 1, -1, -1)]
-                order = np.lexsort(sort_cols + [keys[:, e]])
-                for i in order:
-                    yi = y[i]
-                    if yi * (w[idx[i]] @ val[i] + b) <= 0:
-                        mistakes += 1
-                        w[idx[i]] += yi * val[i]
-                        b += yi
-                        if averaged:
-                            u[idx[i]] += c * yi * val[i]
-                            beta += c * yi
-                    if averaged:
-                        c += 1.0
-            if averaged:
-                w = w - u / c
-                b = b - beta / c
-            if emit_unchanged or averaged or mistakes > 0 or seg == last_seg:
-                out.append((key, shard, int(seg), w.tolist(), b, u.tolist(), beta, c, len(y),
-                            mistakes, before, errors()))
-        return pd.DataFrame(out, columns=TRAIN_COLUMNS)
-
-    return train
-
-
-TRAIN_COLUMNS = ["model_key", "shard", "segment", "w", "b", "u_avg", "beta_avg", "count_avg",
-                 "items", "mistakes", "errors_before", "errors_after"]
+class Learner:
+    """One model on its way through the visits of its segments."""
+
+    def __init__(self, key: str, shard: int, averaged: bool, width: int):
+        self.key, self.shard, self.averaged = key, shard, averaged
+        self.w, self.b, self.u, self.beta, self.c = np.zeros(width), 0.0, np.zeros(width), 0.0, 1.0
+        self.segment = None
+
+    def start_from(self, model: dict) -> None:
+        self.w, self.u = (np.array(model[name], dtype=float) for name in ("w", "u_avg"))
+        self.b, self.beta, self.c = model["b"], model["beta_avg"], model["count_avg"]
+
+    def open(self, segment: int) -> None:
+        self.segment, self.learning = segment, True
+        self.items = self.mistakes = self.before = self.after = 0
+
+    def score(self, idx: np.ndarray, val: np.ndarray) -> float:
+        return self.w[idx] @ val + self.b
+
+    def learn(self, idx: np.ndarray, val: np.ndarray, y: float) -> None:
+        """Visit one example; its buckets are distinct, so fancy-index updates are exact."""
+        if y * self.score(idx, val) <= 0:
+            self.mistakes += 1
+            self.w[idx] += y * val
+            self.b += y
+            if self.averaged:
+                self.u[idx] += self.c * y * val
+                self.beta += self.c * y
+        self.c += self.averaged
+
+    def finish(self) -> None:
+        """End the learning part of a segment."""
+        if self.learning and self.averaged:
+            self.w = self.w - self.u / self.c
+            self.b -= self.beta / self.c
+        self.learning = False
+
+    def row(self) -> tuple:
+        return (self.key, self.shard, self.segment, self.w.copy(), self.b, self.u.copy(), self.beta, self.c,
+                self.items, self.mistakes, self.before, self.after)
+
+
+def _run_visits(batches: Iterator[pa.RecordBatch], epochs: int, averaged: bool, width: int,
+                emit_unchanged: bool) -> Iterator[pa.RecordBatch]:
+    """States after each segment, from visits sorted by model, segment and phase."""
+    learner = None
+
+    def close(last: bool) -> Iterator[tuple]:
+        if learner and learner.segment is not None:
+            learner.finish()
+            if last or emit_unchanged or averaged or learner.mistakes:
+                yield learner.row()
+
+    for batch in batches:
+        done = []
+        keys, starts = batch.column("model_key").to_pylist(), batch.column("start")
+        shards, phases, segments = (batch.column(c).to_pylist() for c in ("shard", "phase", "segment"))
+        labels = batch.column("y").to_pylist()
+        (at, idx), (_, val) = ((c.offsets.to_pylist(), c.values.to_numpy(zero_copy_only=False))
+                               for c in map(batch.column, ("idx", "val")))
+        for n, (key, shard, phase, segment, y) in enumerate(zip(keys, shards, phases, segments, labels)):
+            if learner is None or (learner.key, learner.shard) != (key, shard):
+                done += close(True)
+                learner = Learner(key, shard, averaged, width)
+            if phase == START:
+                learner.start_from(starts[n].as_py())
+                continue
+            if learner.segment != segment:
+                done += close(False)
+                learner.open(segment)
+            x = idx[at[n]:at[n + 1]], val[at[n]:at[n + 1]]
+            if 1 <= phase <= epochs:
+                learner.items += phase == 1
+                learner.learn(*x, y)
+                continue
+            if phase:
+                learner.finish()
+            wrong = (1.0 if learner.score(*x) > 0 else -1.0) != y
+            learner.before += wrong and not phase
+            learner.after += wrong and phase > 0
+        yield _states(done)
+    yield _states(list(close(True)))
+
+
+def _states(rows: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * len(STATE_SCHEMA)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, STATE_SCHEMA)], schema=STATE_SCHEMA)
+
+
+#: The phase of the row that brings a model's starting state.
+START = -1
+
+STATE_SCHEMA = pa.schema([
+    ("model_key", pa.string()), ("shard", pa.int32()), ("segment", pa.int64()), ("w", pa.list_(pa.float64())),
+    ("b", pa.float64()), ("u_avg", pa.list_(pa.float64())), ("beta_avg", pa.float64()), ("count_avg", pa.float64()),
+    ("items", pa.int64()), ("mistakes", pa.int64()), ("errors_before", pa.int64()), ("errors_after", pa.int64())])
 
 
 def train(examples: DataFrame, init: DataFrame, epochs: int, averaged: bool,
-          width: int = DEFAULT_WIDTH, emit_unchanged: bool = True) -> DataFrame:
-    """Train every ``(model_key, shard)`` group through its segments in order.
+          width: int = DEFAULT_WIDTH, emit_unchanged: bool = True, count_errors: bool = True) -> DataFrame:
+    """Train every ``(model_key, shard)`` through its segments in order.
 
     With ``emit_unchanged=False`` an online model's segments without a
     mistake (which leave it unchanged) are not emitted, except the last.
+    ``count_errors=False`` saves the two extra passes that count the errors
+    before and after each segment; they are zero then.
 
     ``examples`` needs ``model_key, shard, segment, order_keys (array, one per
     epoch), ties (array), idx, val, y``; ``init`` one model row per key (keys
-    without one start from zero).  Returns one row per group and segment with
-    the state after that segment and its error counts before and after.
+    without one start from zero).  Returns one row per model, shard and segment
+    with the state after that segment and its error counts before and after.
     """
-    from tidings.session import ship_package
-
     ship_package(examples.sparkSession)
-    ex = examples.select("model_key", F.col("shard").cast("int"),
-                         F.col("segment").cast("bigint"), "order_keys", "ties", "idx", "val",
-                         F.col("y").cast("double"))
+    visit = lambda phase, key: F.struct(F.lit(phase).alias("phase"), key.cast("bigint").alias("order_key"))
+    visits = F.array(*[visit(e + 1, F.get("order_keys", F.lit(e))) for e in range(epochs)],
+                     *([visit(0, F.lit(0)), visit(epochs + 1, F.lit(0))] if count_errors else []))
+    ex = examples.select("model_key", F.col("shard").cast("int"), F.col("segment").cast("bigint"),
+                         F.explode(visits).alias("visit"), F.col("ties").cast("array<bigint>"),
+                         F.col("idx").cast("array<int>"), F.col("val").cast("array<double>"), F.col("y").cast("double"))
+    ex = ex.select("model_key", "shard", "segment", "visit.*", "ties", "idx", "val", "y")
     # Fresh column ids: the starting models must not share lineage with ``ex``.
-    shards = ex.select(F.col("model_key").alias("_mk"), F.col("shard").alias("_sh")).distinct()
-    models = init.select(F.col("model_key").alias("_k"), "w", "b", "u_avg", "beta_avg",
-                         "count_avg")
+    shards = examples.select(F.col("model_key").alias("_mk"), F.col("shard").cast("int").alias("_sh")).distinct()
+    models = init.select(F.col("model_key").alias("_k"), F.struct("w", "b", "u_avg", "beta_avg", "count_avg").alias("start"))
     start = shards.join(models, shards["_mk"] == models["_k"]).select(
-        F.col("_mk").alias("model_key"), F.col("_sh").alias("shard"), "w", "b", "u_avg",
-        "beta_avg", "count_avg")
-    return (ex.groupBy("model_key", "shard")
-            .cogroup(start.groupBy("model_key", "shard"))
-            .applyInPandas(_make_trainer(epochs, averaged, width, emit_unchanged),
-                           TRAIN_OUTPUT))
+        F.col("_mk").alias("model_key"), F.col("_sh").alias("shard"), F.lit(START).alias("phase"), "start")
+    order = ["model_key", "shard", "segment", "phase", "order_key", "ties"]
+    return (ex.unionByName(start, allowMissingColumns=True)
+            .repartition("model_key", "shard").sortWithinPartitions(*order)
+            .mapInArrow(lambda batches: _run_visits(batches, epochs, averaged, width, emit_unchanged), TRAIN_OUTPUT))
 
 
 def final_state(trained: DataFrame) -> DataFrame:
@@ -199,7 +242,7 @@ def fit_mixed(examples: DataFrame, init: DataFrame, epochs: int, shards: int,
     model = init
     for e in range(1, epochs + 1):
         ex = base.withColumn("order_keys", F.array(h(*order_parts(e))))
-        trained = train(ex, model, 1, False, width)
+        trained = train(ex, model, 1, False, width, count_errors=False)
         model = mix_shards(trained).checkpoint(eager=True)
     base.unpersist()
     return model

@@ -43,7 +43,7 @@ def fit_online_perceptron(spark: SparkSession, data_dir: str, epochs: int = EPOC
     """Binary online perceptron on the training reviews, ten epochs from zero."""
     ex = _line_order(_single(review_examples(spark, data_dir), REVIEWS_KEY), epochs, seed,
                      "line_no")
-    trained = PT.train(ex, PT.zero_models(ex), epochs, averaged=False)
+    trained = PT.train(ex, PT.zero_models(ex), epochs, averaged=False, count_errors=False)
     return PT.final_state(trained).select("model_key", "w", "b",
                                           F.col("mistakes").cast("bigint"))
 
@@ -53,7 +53,7 @@ def fit_averaged_perceptron(spark: SparkSession, data_dir: str, epochs: int = EP
     """Binary averaged perceptron on the training reviews, ten epochs from zero."""
     ex = _line_order(_single(review_examples(spark, data_dir), REVIEWS_KEY), epochs, seed,
                      "line_no")
-    trained = PT.train(ex, PT.zero_models(ex), epochs, averaged=True)
+    trained = PT.train(ex, PT.zero_models(ex), epochs, averaged=True, count_errors=False)
     return PT.final_state(trained).select("model_key", "w", "b", "u_avg", "beta_avg",
                                           "count_avg")
 
@@ -84,7 +84,7 @@ def fit_multilabel_perceptron(spark: SparkSession, data_dir: str, epochs: int =
     ex = L.one_vs_rest(posts, tax).withColumnRenamed("category", "model_key")
     ex = _line_order(_single(ex), epochs, seed, "line_no")
     trained = PT.train(ex, PT.zero_models(tax.withColumnRenamed("category", "model_key")),
-                       epochs, averaged=False)
+                       epochs, averaged=False, count_errors=False)
     return PT.final_state(trained).select("model_key", "w", "b")
 
 
@@ -111,10 +111,10 @@ def pretrain_topic_models(spark: SparkSession, data_dir: str, epochs: int = EPOC
     keys = tax.withColumnRenamed("category", "model_key")
     online = PT.final_state(PT.train(
         ex.withColumn("order_keys", F.slice("order_keys", 1, epochs)),
-        PT.zero_models(keys), epochs, averaged=False))
+        PT.zero_models(keys), epochs, averaged=False, count_errors=False))
     averaged = PT.final_state(PT.train(
         ex.withColumn("order_keys", F.slice("order_keys", epochs + 1, averaged_epochs)),
-        online, averaged_epochs, averaged=True))
+        online, averaged_epochs, averaged=True, count_errors=False))
     version = models.select(F.coalesce(F.max("version"), F.lit(0)) + 1).scalar()
     rows = averaged.select("model_key", version.alias("version"),
                            F.lit(FEATURIZER).alias("featurizer"), "w", "b", "u_avg",
@@ -189,7 +189,7 @@ def learning_curve_feedback(spark: SparkSession, data_dir: str, seed: int = SEED
         tagged = _line_order(ex.withColumn("shard", F.lit(0))
                              .withColumn("model_key", F.col("category")), epochs, seed,
                              "line_id")
-        trained = PT.train(tagged, start.drop("variant"), epochs, averaged)
+        trained = PT.train(tagged, start.drop("variant"), epochs, averaged, count_errors=False)
         initial = start.select("variant", F.col("model_key").alias("category"),
                                F.lit(0).alias("chunk"), "w", "b")
         after = trained.select(F.lit(name).alias("variant"),

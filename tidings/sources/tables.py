@@ -112,6 +112,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(place) and files.getFileStatus(place).isDirectory()
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, in whatever file system Spark reads it from; none if it doesn't exist."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        return []
+    return [found.getPath().getName() for found in files.listStatus(place) if found.isDirectory()]
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landed table as a file stream.
