@@ -42,7 +42,8 @@ NEUTRAL_UPPER = 0.2
 MAX_LEXICON_WORDS = 200_000
 
 
-def _class_regex(ranges) -> str:
+def emoji_pattern(ranges) -> str:
+    """Expression for one character of the given code-point ranges."""
     parts = []
     for lo, hi in ranges:
         parts.append(f"\\x{{{lo:X}}}" if lo == hi else f"\\x{{{lo:X}}}-\\x{{{hi:X}}}")
@@ -55,10 +56,10 @@ def emoji_sentiment(text: Column) -> Column:
     Positive with negative is Confused; otherwise either one wins; else the
     confused emoji gives Confused and a neutral one Neutral.
     """
-    pos = text.rlike(_class_regex(POSITIVE_EMOJI))
-    neg = text.rlike(_class_regex(NEGATIVE_EMOJI))
-    neu = text.rlike(_class_regex(NEUTRAL_EMOJI))
-    con = text.rlike(_class_regex(CONFUSED_EMOJI))
+    pos = text.rlike(emoji_pattern(POSITIVE_EMOJI))
+    neg = text.rlike(emoji_pattern(NEGATIVE_EMOJI))
+    neu = text.rlike(emoji_pattern(NEUTRAL_EMOJI))
+    con = text.rlike(emoji_pattern(CONFUSED_EMOJI))
     return (F.when(pos & neg, "Confused")
             .when(pos, "Positive")
             .when(neg, "Negative")
