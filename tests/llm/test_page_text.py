@@ -6,7 +6,6 @@ import os
 import random
 import re
 
-import pytest
 
 from tidings.llm import page_text
 from tidings.sources.tables import read_table
