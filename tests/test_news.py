@@ -107,7 +107,8 @@ def test_mention_relations_on_made_up_texts(spark):
         "article_id string, t array<string>")
     names = spark.createDataFrame([("Ann Lee",), ("Acme Corp",), ("Old Town",), ("Acme",)],
                                   "entry string")
-    got = sorted(tuple(r) for r in N.mention_relations(texts, names).collect())
+    pattern = r"^(?:\S+ )*(?:in|of)(?: (?!\S*ing)\S+)*$"
+    got = sorted(tuple(r) for r in N.mention_relations(texts, names, pattern).collect())
     assert got == [("a1", 0, "Ann Lee", "met the board of", "Acme Corp"),
                    ("a1", 6, "Acme Corp", "in", "Old Town")]
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tidings.functions.hashing import FEATURIZER
 from tidings.operators import labels as L
 from tidings.operators import perceptron as PT
+from tidings.operators.features import token_buckets
+from tidings.operators.scoring import linear_score
 from tidings.sources import labelled as LT
 from tidings.session import scratch_path
 from tidings.sources.tables import read_table
@@ -88,6 +90,56 @@ def fit_multilabel_perceptron(spark: SparkSession, data_dir: str, epochs: int =
     return PT.final_state(trained).select("model_key", "w", "b")
 
 
+def news_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.split_dataset(LT.read_labelled_text(read_table(spark, data_dir, "corpus_lines"), {"news_labelled": LT.NEWS_SEP}))
+
+
+def learn_news_topics(spark: SparkSession, data_dir: str, epochs: int, averaged_epochs: int, seed: int = SEED) -> DataFrame:
+    """Per topic: online epochs over its balanced training lines from zero, then averaged ones.
+
+    Topics without training lines have no row.
+    """
+    tax = read_table(spark, data_dir, "taxonomy")
+    balanced = L.balance_classes(news_by_split(spark, data_dir).where(F.col("split") == "train"), tax).withColumnRenamed("category", "model_key")
+    ex = _line_order(_single(PT.example_table(balanced, "text")), epochs + averaged_epochs, seed, "line_id")
+    online = PT.final_state(PT.train(
+        ex.withColumn("order_keys", F.slice("order_keys", 1, epochs)),
+        PT.zero_models(tax.withColumnRenamed("category", "model_key")), epochs, averaged=False, count_errors=False))
+    return PT.final_state(PT.train(
+        ex.withColumn("order_keys", F.slice("order_keys", epochs + 1, averaged_epochs)),
+        online, averaged_epochs, averaged=True, count_errors=False))
+
+
+def topic_perceptron_report(spark: SparkSession, data_dir: str, epochs: int = EPOCHS, averaged_epochs: int = 3) -> DataFrame:
+    """Confusion counts of one perceptron per topic on the held-out news lines with a taxonomy label.
+
+    A model marks the lines that it scores above 0; one without training lines marks none.
+    """
+    tax = read_table(spark, data_dir, "taxonomy")
+    test = (news_by_split(spark, data_dir).where(F.col("split") == "test")
+            .join(F.broadcast(tax.select(F.col("category").alias("label"))), "label", "left_semi"))
+    models = learn_news_topics(spark, data_dir, epochs, averaged_epochs).select("model_key", "w", "b").checkpoint(eager=True)
+    return mark_counts(test, models, tax)
+
+
+def mark_counts(test: DataFrame, models: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Per taxonomy category: ``positives, tp, tn, fp, fn, error_rate`` over all ``test`` lines (``label``, ``text``)."""
+    # One model per topic: a value bounded by the taxonomy that travels with the lines.
+    bundle = models.select(F.collect_list(F.struct("model_key", "w", "b"))).scalar()
+    marked = (test.withColumn("m", bundle).withColumn("buckets", token_buckets(F.col("text")))
+              .select("label", F.transform(F.filter("m", lambda m: linear_score(m, F.col("buckets")) > 0), lambda m: m["model_key"]).alias("marks")))
+    per_label = marked.groupBy("label").agg(F.count("*").alias("n"))
+    per_mark = (marked.select("label", F.explode("marks").alias("category")).groupBy("category")
+                .agg(F.count("*").alias("marked"), F.count(F.when(F.col("label") == F.col("category"), 1)).alias("tp")))
+    total = test.select(F.count("*")).scalar()
+    zero = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    counts = (taxonomy.select("category").join(per_label.withColumnRenamed("label", "category"), "category", "left")
+              .join(per_mark, "category", "left").select("category", zero("n"), zero("marked"), zero("tp")).withColumn("total", total))
+    fp, fn = F.col("marked") - F.col("tp"), F.col("n") - F.col("tp")
+    return counts.select("category", F.col("n").alias("positives"), "tp", (F.col("total") - F.col("n") - fp).alias("tn"),
+                         fp.alias("fp"), fn.alias("fn"), F.try_divide(fp + fn, "total").alias("error_rate"))
+
+
 def pretrain_topic_models(spark: SparkSession, data_dir: str, epochs: int = EPOCHS,
                           averaged_epochs: int = 1, seed: int = SEED,
                           model_table: str | None = None) -> DataFrame:
@@ -99,22 +151,8 @@ def pretrain_topic_models(spark: SparkSession, data_dir: str, epochs: int = EPOC
     back from it; without one, a fresh table under the checkpoint folder,
     seeded with the stored models, receives them.
     """
-    tax = read_table(spark, data_dir, "taxonomy")
     models = read_table(spark, data_dir, "models")
-    news = LT.read_labelled_text(read_table(spark, data_dir, "corpus_lines"),
-                                 {"news_labelled": LT.NEWS_SEP})
-    train_lines = L.split_dataset(news).where(F.col("split") == "train")
-    balanced = L.balance_classes(train_lines, tax).withColumnRenamed("category", "model_key")
-    ex = _single(PT.example_table(balanced, "text"))
-    total = epochs + averaged_epochs
-    ex = _line_order(ex, total, seed, "line_id")
-    keys = tax.withColumnRenamed("category", "model_key")
-    online = PT.final_state(PT.train(
-        ex.withColumn("order_keys", F.slice("order_keys", 1, epochs)),
-        PT.zero_models(keys), epochs, averaged=False, count_errors=False))
-    averaged = PT.final_state(PT.train(
-        ex.withColumn("order_keys", F.slice("order_keys", epochs + 1, averaged_epochs)),
-        online, averaged_epochs, averaged=True, count_errors=False))
+    averaged = learn_news_topics(spark, data_dir, epochs, averaged_epochs, seed)
     version = models.select(F.coalesce(F.max("version"), F.lit(0)) + 1).scalar()
     rows = averaged.select("model_key", version.alias("version"),
                            F.lit(FEATURIZER).alias("featurizer"), "w", "b", "u_avg",
