@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tidings.llm.common import prepare_workers, saved
+from tidings.llm.common import free_name, prepare_workers, saved
 from tidings.sources.tables import read_table
 
 SHINGLE = 5
@@ -167,8 +167,9 @@ def find_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns."""
-    found = find_contaminated(docs, items).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("found_id")), "left_anti")
+    found_id = free_name(docs, "found_id")
+    found = find_contaminated(docs, items).select(F.col("doc_id").alias(found_id)).distinct()
+    return docs.join(found.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col(found_id)), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

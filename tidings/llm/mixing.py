@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidings.llm.common import saved, word_count
+from tidings.llm.common import free_name, saved, word_count
 from tidings.sources.tables import read_table
 
 GOLDEN = 0.6180339887498949
@@ -141,14 +141,14 @@ def keep_mixed(docs: DataFrame) -> DataFrame:
     """The documents that the mix takes words of, with all their columns.
 
     ``taken`` is the number of words, repeats counted, and ``first_slot`` the
-    document's first place in the stream.  Rows that share a ``doc_id`` count
+    document's first place in the stream; where ``docs`` has such a column, the
+    new one's name gets an underscore.  Rows that share a ``doc_id`` count
     as one document here.
     """
-    taken = (mix_sources(docs)[1].groupBy(F.col("doc_id").alias("id_"))
-             .agg(F.sum(F.expr("to_word - from_word")).alias("taken_"), F.min("slot").alias("slot_")).hint("shuffle_hash"))
-    own = [c for c in docs.columns if c not in ("taken", "first_slot")]
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("id_")))
-            .select(*own, F.col("taken_").alias("taken"), F.col("slot_").alias("first_slot")))
+    mixed_id, words, slot = (free_name(docs, name) for name in ("mixed_id", "taken", "first_slot"))
+    taken = (mix_sources(docs)[1].groupBy(F.col("doc_id").alias(mixed_id))
+             .agg(F.sum(F.expr("to_word - from_word")).alias(words), F.min("slot").alias(slot)).hint("shuffle_hash"))
+    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col(mixed_id))).drop(mixed_id)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

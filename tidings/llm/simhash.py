@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tidings.llm.common import connected_components, prepare_workers, saved
+from tidings.llm.common import connected_components, free_name, prepare_workers, saved
 from tidings.llm.meeting import link_close
 from tidings.sources.tables import read_table
 
@@ -130,9 +130,10 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
 
     Rows that share a ``doc_id`` count as one document.
     """
+    kept_id = free_name(docs, "kept_id")
     kept = (near_copy_groups(docs).where("doc_id <=> component_id")
-            .select(F.col("doc_id").alias("kept_id")).distinct())
-    return docs.join(kept.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+            .select(F.col("doc_id").alias(kept_id)).distinct())
+    return docs.join(kept.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col(kept_id)), "left_semi")
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
