@@ -21,6 +21,11 @@ def numeric_millis(col: Column) -> Column:
     return F.when(col.rlike(r"^\s*-?[0-9]+\s*$"), F.trim(col).try_cast("bigint"))
 
 
+def utc_day(millis: Column) -> Column:
+    """UTC date of epoch milliseconds held as text, or NULL when the text is not a whole number."""
+    return F.date_from_unix_date(F.floor(numeric_millis(millis) / 86_400_000).try_cast("int"))
+
+
 def bbox_ring(df_place: Column) -> Column:
     """Ring 0 of the place's bounding box, or NULL."""
     return F.get(df_place["bounding_box"]["coordinates"], 0)
