@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +58,62 @@ def lemmatize_corpus(spark: SparkSession, data_dir: str, counts_path: str | None
     return lemmas
 
 
+#: One letter for the tags that phrase patterns speak of; all other tags break a phrase.
+TAG_LETTERS = {
+    "N": ("NN", "NNS", "NNP", "NNPS", "PRP", "PRP$"), "V": ("VB", "VBD", "VBG", "VBN", "VBP", "VBZ"),
+    "J": ("JJ", "JJR", "JJS"), "R": ("RB", "RBR", "RBS"), "D": ("DT",), "K": ("CD",), "C": ("CC",), "I": ("IN", "TO"),
+    "M": ("MD",), "W": ("WRB",),
+}
+#: Patterns over these letters, in the order in which they take their tokens.
+PHRASES = {"NP": "N*[DKC]*[RJ]*N+", "PP": "I+", "VP": "(?:[MR]*V+)+|M", "ADJP": "[CRJ]*J", "ADVP": "[RW]+"}
+
+
+def _over_tokens(pattern: str) -> str:
+    """A pattern over letters as one over letters with a token's position each."""
+    return re.sub(r"\[[A-Z]+\]|[A-Z]", r"(?:\g<0>\\d{10})", pattern)
+
+
+def sentence_phrases(tokens: DataFrame, phrases: dict[str, str] = PHRASES,
+                     letters: dict[str, tuple[str, ...]] = TAG_LETTERS) -> DataFrame:
+    """``kind`` and ``phrase`` of every phrase that the patterns find in the sentences of ``tokens``.
+
+    Each kind takes its matches from left to right among neighbouring tokens
+    that no earlier kind took.  A conjunction (C) never starts a phrase, and an
+    adverb (R) at the start of an NP is an ADVP unless an adjective (J) follows.
+    """
+    letter = F.lit("-")
+    for sign, tags in letters.items():
+        letter = F.when(F.col("tag").isin(*tags), sign).otherwise(letter)
+    sentences = tokens.groupBy("doc_id", "sent_id").agg(
+        F.array_sort(F.collect_list(F.struct("pos", letter.alias("letter"), "word"))).alias("s"))
+    codes = F.array_join(F.transform("s", lambda x, i: F.concat(x["letter"], F.lpad(i.cast("string"), 10, "0"))), "")
+    coded = sentences.select("s", codes.alias("left"))
+    for kind, pattern in phrases.items():
+        pattern = _over_tokens(pattern)
+        coded = (coded.withColumn(f"found_{kind}", F.regexp_extract_all("left", F.lit(f"({pattern})"), 1))
+                 .withColumn("left", F.regexp_replace("left", pattern, "|")))
+
+    def of_kind(kind: str) -> F.Column:
+        return F.transform(f"found_{kind}", lambda c: F.struct(F.lit(kind).alias("kind"), F.regexp_replace(c, r"^(?:C\d{10})+", "").alias("codes")))
+
+    found = coded.select("s", F.explode(F.concat(*map(of_kind, phrases))).alias("f")).select("s", "f.*")
+    alone = F.when(F.col("kind") == "NP", F.regexp_extract("codes", r"^((?:R\d{10}(?!J))*)", 1)).otherwise("")
+    adverbs = F.transform(F.regexp_extract_all(alone, F.lit(r"(R\d{10})"), 1),
+                          lambda c: F.struct(F.lit("ADVP").alias("kind"), c.alias("codes")))
+    rest = F.array(F.struct("kind", F.substr("codes", F.length(alone) + 1).alias("codes")))
+    word = lambda c: F.get(F.col("s"), F.substring(c, 2, 10).cast("int"))["word"]
+    return (found.select("s", F.explode(F.concat(adverbs, rest)).alias("f")).where("f.codes <> ''")
+            .select("f.kind", F.array_join(F.transform(F.regexp_extract_all("f.codes", F.lit(r"([A-Z]\d{10})"), 1), word), " ").alias("phrase")))
+
+
+def chunk_counts(spark: SparkSession, data_dir: str, phrases: dict[str, str] = PHRASES) -> DataFrame:
+    """How often each noun, prepositional, verb, adjective and adverb phrase occurs in the annotated sentences.
+
+    Other ``phrases`` may be given as patterns over :data:`TAG_LETTERS`.
+    """
+    return sentence_phrases(treebank_tokens(spark, data_dir), phrases).groupBy("kind", "phrase").agg(F.count("*").alias("count"))
+
+
 def word_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest lemma of every lower-cased all-letter word."""
     words = treebank_tokens(spark, data_dir).where(ascii_letters_only(F.col("word")))
