@@ -296,3 +296,16 @@ def test_tagger_matches_sql(spark, data_root, scale):
 
     folder = f"{data_root}/{scale}"
     assert_same_rows(LG.tag_corpus(spark, folder), duckdb_views(folder), LG.TAG_CORPUS_SQL)
+
+
+def joins_of(df):
+    """Run the query; its final plan as text."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_alignment_step_sends_no_table_whole_to_the_tasks(spark):
+    links = LG._link_table(spark.createDataFrame([(1, ["a", "b"], ["x", "y"]), (2, ["a"], ["x"])],
+                                                 "pair_id long, source array<string>, target array<string>")).checkpoint()
+    t = links.select("e", "f").distinct().selectExpr("e", "f", "0.5D AS t").checkpoint()
+    assert "Broadcast" not in joins_of(LG.reestimate(links, t))

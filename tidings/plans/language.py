@@ -356,6 +356,20 @@ def _link_table(pairs: DataFrame, src_col: str = "source", tgt_col: str = "targe
     return tgt.select("pair_id", "fpos", "f", F.explode("src").alias("e"))
 
 
+def reestimate(links: DataFrame, t: DataFrame) -> DataFrame:
+    """One EM step: new ``(e, f, t)`` from a link table and the probabilities ``t`` before.
+
+    Both sides of every join grow with the corpus and compress well, so they
+    are merged: sent whole to each task they would take many times their size
+    on disk.
+    """
+    z = F.sum("t").over(Window.partitionBy("pair_id", "fpos"))
+    counts = (links.join(t.hint("merge"), ["e", "f"]).select("e", "f", (F.col("t") / z).alias("share"))
+              .groupBy("e", "f").agg(F.sum("share").alias("c")))
+    totals = counts.groupBy("e").agg(F.sum("c").alias("ce"))
+    return counts.join(totals.hint("merge"), "e").select("e", "f", (F.col("c") / F.col("ce")).alias("t"))
+
+
 def ibm1(links: DataFrame, iterations: int = IBM1_ITERATIONS) -> DataFrame:
     """EM for IBM Model 1 over a link table; returns ``(e, f, t)``.
 
@@ -367,13 +381,7 @@ def ibm1(links: DataFrame, iterations: int = IBM1_ITERATIONS) -> DataFrame:
     n_targets = links.select(F.count_distinct("f")).first()[0]
     t = links.select("e", "f").distinct().withColumn("t", F.lit(1.0 / max(n_targets, 1)))
     for _ in range(iterations):
-        joined = links.join(t, ["e", "f"])
-        z = joined.groupBy("pair_id", "fpos").agg(F.sum("t").alias("z"))
-        counts = (joined.join(z, ["pair_id", "fpos"])
-                  .groupBy("e", "f").agg(F.sum(F.col("t") / F.col("z")).alias("c")))
-        totals = counts.groupBy("e").agg(F.sum("c").alias("ce"))
-        t = (counts.join(totals, "e").select("e", "f", (F.col("c") / F.col("ce")).alias("t"))
-             .checkpoint(eager=True))
+        t = reestimate(links, t).checkpoint(eager=True)
     return t
 
 
