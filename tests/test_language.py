@@ -309,3 +309,12 @@ def test_alignment_step_sends_no_table_whole_to_the_tasks(spark):
                                                  "pair_id long, source array<string>, target array<string>")).checkpoint()
     t = links.select("e", "f").distinct().selectExpr("e", "f", "0.5D AS t").checkpoint()
     assert "Broadcast" not in joins_of(LG.reestimate(links, t))
+
+
+def test_best_links_send_no_table_whole_to_the_tasks(spark):
+    pairs = spark.createDataFrame([(1, ["a"], ["x"]), (2, ["b", "a"], ["x"])],
+                                  "pair_id long, source array<string>, target array<string>").checkpoint()
+    t = spark.createDataFrame([("a", "x", 0.9), ("b", "x", 0.1)], "e string, f string, t double").checkpoint()
+    links = LG.viterbi_links(pairs, t, "source", "target")
+    assert "Broadcast" not in joins_of(links)
+    assert sorted(map(tuple, links.collect())) == [(1, 0, 0), (2, 0, 1)]

@@ -403,7 +403,7 @@ def viterbi_links(pairs: DataFrame, t: DataFrame, src_col: str, tgt_col: str) ->
     src = pairs.select("pair_id", F.posexplode(F.concat(F.array(F.lit(NULL_WORD)), src_col))
                        .alias("epos", "e"))
     tgt = pairs.select("pair_id", F.posexplode(tgt_col).alias("fpos", "f"))
-    cand = tgt.join(src, "pair_id").join(t, ["e", "f"])
+    cand = tgt.join(src.hint("merge"), "pair_id").join(t.hint("merge"), ["e", "f"])
     # Probabilities are rounded before the argmax so that sums taken in a
     # different order (another partitioning) cannot flip a near tie.
     best = cand.groupBy("pair_id", "fpos").agg(
@@ -421,7 +421,7 @@ def link_accuracy(spark: SparkSession, data_dir: str, iterations: int = IBM1_ITE
     """
     gold = read_table(spark, data_dir, "word_links").dropDuplicates(["pair_id", "source_pos", "target_pos"])
     pairs = _pairs(spark, data_dir, with_hypothesis=False)
-    linked = pairs.join(gold.select("pair_id"), "pair_id", "left_semi")
+    linked = pairs.join(gold.select("pair_id").hint("merge"), "pair_id", "left_semi")
     predicted = viterbi_links(linked, ibm1(_link_table(pairs), iterations), "source", "target").select(
         "pair_id", F.col("epos").alias("source_pos"), F.col("fpos").alias("target_pos"))
     scores = attachment_scores(treebank_tokens(spark, data_dir)).select(F.struct("*")).scalar()
