@@ -55,3 +55,10 @@ def test_telling_words(spark, articles):
         best = sorted((w for w in scores if scores[w] > 0), key=lambda w: (-float(f"{scores[w]:.8e}"), w))[:2]
         want |= {(str(i), n): (w, pytest.approx(scores[w])) for n, w in enumerate(best, 1)}
     assert {(r.article_id, r["rank"]): (r.keyword, r.score) for r in association.telling_words(df, 2).collect()} == want
+
+
+def test_phrases_are_merged_with_their_counts(spark):
+    articles = spark.createDataFrame([(["a", "b", "c", "d"],)] * 3, "tokens array<string>")
+    measured = association.associate_phrases(articles)
+    assert sorted(r.phrase for r in measured.collect()) == ["a b c", "a b c d", "b c d"]
+    assert "Broadcast" not in measured._jdf.queryExecution().executedPlan().toString()

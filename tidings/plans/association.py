@@ -78,7 +78,7 @@ def associate_phrases(articles: DataFrame, orders=(3, 4), min_count: int = 3) ->
         phrases = (counts.where((F.col("offsets") == "".join(map(str, range(n)))) & (F.col("count") >= min_count))
                    .select(F.col("words").alias("phrase")))
         measured = (phrases.select("phrase", F.explode(parts).alias("part")).select("phrase", "part.*")
-                    .join(counts, ["offsets", "words"]).groupBy("phrase")
+                    .hint("merge").join(counts, ["offsets", "words"]).groupBy("phrase")
                     .agg(F.map_from_entries(F.collect_list(F.struct("positions", "count"))).alias("found"))
                     .withColumn("total", total)
                     .withColumn("m", association_measures(n, F.col("found"), F.col("total"))))
