@@ -327,3 +327,13 @@ def test_lines_with_a_fifth_of_their_words_changed_are_found(spark):
     assert all(map(lines.similar, made_up, changed))
     removed = {r.doc_id for r in lines.repeated_lines(docs).collect() if r.removed}
     assert removed <= set(range(400, 800)) and len(removed) >= 396
+
+
+def test_personal_data_model_learns_from_every_document(spark, monkeypatch):
+    # Addresses made up for the test.
+    rows = [(n, f"write to reader{n}@example.org or ask @desk{n}") for n in range(10_500)]
+    learnt = []
+    save = personal_data.saved
+    monkeypatch.setattr(personal_data, "saved", lambda df, name: learnt.append(save(df, name)) or learnt[-1])
+    assert personal_data.fit_span_model(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert learnt[0].selectExpr("sum(weight)").first()[0] == 2 * len(rows)

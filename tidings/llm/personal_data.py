@@ -143,32 +143,41 @@ class SpanModel:
         return reduce(Column.__add__, (w * tree_score(t, names, row) for t, w in zip(self.trees, self.weights)))
 
 
-def fit_span_model(docs: DataFrame, labelled_rows: int = 10_000, precision: float = 0.9) -> SpanModel | None:
-    """Train on the proposals in at most ``labelled_rows`` documents, taken in hash order of ``doc_id``.
+def propose_spans(docs: DataFrame) -> DataFrame:
+    """``doc_id``, the ``certain`` spans and the ``proposals`` with their features, per document."""
+    text = F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", certain_spans(text).alias("certain"), proposals(text).alias("proposals"))
+
+
+def fit_span_model(docs: DataFrame, precision: float = 0.9) -> SpanModel | None:
+    """Train on the proposals in all documents, as :func:`fit_proposals` does."""
+    return fit_proposals(propose_spans(docs), precision)
+
+
+def fit_proposals(found: DataFrame, precision: float = 0.9) -> SpanModel | None:
+    """Train on all ``proposals``; like ones are one row with their number as weight.
 
     A proposal counts as right when a strict pattern has the same span and
     kind.  A third of the documents sets the thresholds: the lowest score from
     which on at least ``precision`` of a kind's proposals are right.  Returns
     None when the documents don't hold both right and wrong proposals.
     """
-    chosen = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows).distinct()
-    text = F.coalesce("text", F.lit(""))
+    features = [f"f_{n}" for n in FEATURES]
     rows = saved(
-        docs.select("doc_id", "text").join(chosen, "doc_id")
-        .select((F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0).alias("kept_out"), certain_spans(text).alias("certain"),
-                F.explode(proposals(text)).alias("p"))
+        found.select((F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0).alias("kept_out"), "certain", F.explode("proposals").alias("p"))
         .select("kept_out", "p.*", F.exists("certain", lambda s: (s["start"] == F.col("p.start")) & (s["end"] == F.col("p.end"))
-                                            & (s["kind"] == F.col("p.f_kind"))).cast("double").alias("label")),
-        "proposals").coalesce(1)
+                                            & (s["kind"] == F.col("p.f_kind"))).cast("double").alias("label"))
+        .groupBy("kept_out", "label", *features).agg(F.count("*").cast("double").alias("weight"))
+        .sortWithinPartitions("kept_out", "label", *features), "proposals")
     training = rows.where("not kept_out")
     if training.select("label").distinct().count() < 2:
         return None
-    vectors = VectorAssembler(inputCols=[f"f_{n}" for n in FEATURES], outputCol="features")
-    fitted = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(vectors.transform(training))
+    vectors = VectorAssembler(inputCols=features, outputCol="features")
+    fitted = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=1, weightCol="weight").fit(vectors.transform(training))
     model = SpanModel([t.toDebugString for t in fitted.trees], list(fitted.treeWeights), {})
     row = {f"f_{n}": F.col(f"f_{n}") for n in FEATURES}
-    scores = (rows.where("kept_out").select(F.col("f_kind").cast("int").alias("kind"), F.round(model.score(row), 2).alias("score"), "label")
-              .groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+    scores = (rows.where("kept_out").select(F.col("f_kind").cast("int").alias("kind"), F.round(model.score(row), 2).alias("score"), "label", "weight")
+              .groupBy("kind", "score").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n"))
               .orderBy("kind", F.desc("score")).collect())
     for kind in range(len(KINDS)):
         right = n = 0
@@ -179,10 +188,10 @@ def fit_span_model(docs: DataFrame, labelled_rows: int = 10_000, precision: floa
     return model
 
 
-def added_spans(text: Column, certain: Column, model: SpanModel) -> Column:
+def added_spans(proposed: Column, certain: Column, model: SpanModel) -> Column:
     """Accepted proposals that touch no certain span; of overlapping ones the best stays."""
     meets = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
-    free = F.filter(proposals(text), lambda p: ~F.exists(certain, lambda s: meets(s, p)))
+    free = F.filter(proposed, lambda p: ~F.exists(certain, lambda s: meets(s, p)))
     scored = F.transform(free, lambda p: span(p["start"], p["f_kind"].cast("int"), p["end"]).withField(
         "score", F.round(model.score(p), 2)))
     accepted = F.filter(scored, lambda p: reduce(Column.__or__, (
@@ -201,9 +210,12 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None) -> DataFrame:
     the certain ones and what the model adds.  Null and empty texts have none.
     Repeated rows are treated alike; other columns are not read.
     """
-    text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", text.alias("text"), certain_spans(text).alias("certain"))
-    more = added_spans(F.col("text"), F.col("certain"), model) if model else F.slice("certain", 1, 0)
+    return judge_proposals(propose_spans(docs), model)
+
+
+def judge_proposals(found: DataFrame, model: SpanModel | None) -> DataFrame:
+    """The spans of :func:`find_personal_data` from what :func:`propose_spans` found."""
+    more = added_spans(F.col("proposals"), F.col("certain"), model) if model else F.slice("certain", 1, 0)
     return found.select("doc_id", "certain", F.array_sort(F.concat("certain", more)).alias("spans"))
 
 
@@ -215,8 +227,9 @@ def written(spans: Column) -> Column:
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in all documents."""
-    docs = read_table(spark, data_dir, "documents")
+    # Texts are searched once, for training and for the result.
+    found = saved(propose_spans(read_table(spark, data_dir, "documents")), "proposed-spans")
     count = lambda n: F.size(F.filter("certain", lambda s: s["kind"] == n)).cast("long")
-    return find_personal_data(docs, fit_span_model(docs)).select(
+    return judge_proposals(found, fit_proposals(found)).select(
         "doc_id", *(count(n).alias(f"n_{kind}") for n, kind in enumerate(KINDS)),
         F.sha2(written(F.col("certain")), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
