@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import time
 import tracemalloc
 import zlib
 from collections import Counter
@@ -329,6 +330,17 @@ def test_lines_with_a_fifth_of_their_words_changed_are_found(spark):
     assert removed <= set(range(400, 800)) and len(removed) >= 396
 
 
+def test_saved_tables_leave_no_shuffle_files(spark):
+    blocks = lambda: str(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks().mkString(" "))
+    shuffled = lambda: {b.split("_")[1] for b in blocks().split() if b.startswith("shuffle_")}
+    before = shuffled()
+    counts = common.saved(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    until = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before and counts.count() == 7
+
+
 def test_personal_data_model_learns_from_every_document(spark, monkeypatch):
     # Addresses made up for the test.
     rows = [(n, f"write to reader{n}@example.org or ask @desk{n}") for n in range(10_500)]
