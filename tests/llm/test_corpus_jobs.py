@@ -341,6 +341,12 @@ def test_saved_tables_leave_no_shuffle_files(spark):
     assert not shuffled() - before and counts.count() == 7
 
 
+def test_rejected_pairs_are_compared_once():
+    asked = []
+    assert not meeting.spanning_links(np.zeros(5, np.uint64), np.arange(5), 3, lambda i, j: asked.append({i, j}))
+    assert len(asked) == 10
+
+
 def test_personal_data_model_learns_from_every_document(spark, monkeypatch):
     # Addresses made up for the test.
     rows = [(n, f"write to reader{n}@example.org or ask @desk{n}") for n in range(10_500)]
