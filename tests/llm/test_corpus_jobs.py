@@ -330,6 +330,22 @@ def test_lines_with_a_fifth_of_their_words_changed_are_found(spark):
     assert removed <= set(range(400, 800)) and len(removed) >= 396
 
 
+def test_every_document_counts_for_what_lines_use_often(spark):
+    name = lambda n: "".join("abcdefghij"[int(d)] for d in str(n))
+    docs = spark.createDataFrame([(n, f"alpha beta {name(n)}") for n in range(10_500)], "doc_id long, text string")
+    used = lines.count_usage(docs)
+    alpha, beta, rare = (np.array([lines.xxh64_intdigest(w)], np.uint64) for w in ("alpha", "beta", name(77)))
+    pair = lines.word_pairs(np.concatenate([alpha, beta]), np.array([0]))[1:]
+    assert abs(2 ** (used.pairs[lines.places_of(pair)][0] / 8) / 10_500 - 1) < 0.1
+    assert [bool(used.words[lines.places_of(w)][0]) for w in (alpha, beta, rare)] == [True, True, False]
+
+
+def test_rejected_pairs_are_compared_once():
+    asked = []
+    assert not meeting.spanning_links(np.zeros(5, np.uint64), np.arange(5), 3, lambda i, j: asked.append({i, j}))
+    assert len(asked) == 10
+
+
 def test_saved_tables_leave_no_shuffle_files(spark):
     blocks = lambda: str(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks().mkString(" "))
     shuffled = lambda: {b.split("_")[1] for b in blocks().split() if b.startswith("shuffle_")}
@@ -341,12 +357,6 @@ def test_saved_tables_leave_no_shuffle_files(spark):
     assert not shuffled() - before and counts.count() == 7
 
 
-def test_rejected_pairs_are_compared_once():
-    asked = []
-    assert not meeting.spanning_links(np.zeros(5, np.uint64), np.arange(5), 3, lambda i, j: asked.append({i, j}))
-    assert len(asked) == 10
-
-
 def test_personal_data_model_learns_from_every_document(spark, monkeypatch):
     # Addresses made up for the test.
     rows = [(n, f"write to reader{n}@example.org or ask @desk{n}") for n in range(10_500)]
