@@ -118,3 +118,16 @@ def test_single_step_matches_the_trainer(spark):
     trained = PT.final_state(PT.train(ex, PT.zero_models(ex, width=2), 1, False,
                                       width=2)).collect()[0]
     assert list(stepped["w"]) == list(trained["w"]) and stepped["b"] == trained["b"]
+
+
+@pytest.mark.parametrize("averaged", [True, False])
+def test_short_segments_end_in_the_same_states(spark, averaged):
+    rows = [(f"m{i % 2}", i // 14, i, sorted({i % 5, i * i % 7, i % 3}), 1 if i * 7 % 5 < 2 else -1) for i in range(84)]
+    ex = (spark.createDataFrame(rows, "model_key string, segment long, n long, idx array<int>, y int")
+          .withColumn("val", F.transform("idx", lambda i: F.lit(1.0))).withColumn("shard", F.lit(0))
+          .withColumn("order_keys", F.array(*[F.abs(F.xxhash64("n", F.lit(e))) for e in range(6)])).withColumn("ties", F.array("n")))
+    start = spark.createDataFrame([("m0", [0.5] * 7, -0.25, [1.0] * 7, 2.0, 5.0)], PT.MODEL_STATE)
+    train = lambda short: {(r.model_key, r.segment): r for r in PT.train(
+        ex, start, 6, averaged, width=7, emit_unchanged=False, short_segments=short).collect()}
+    visited, held = train(False), train(True)
+    assert visited == held and len(held) > 2
